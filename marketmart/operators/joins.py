@@ -1,0 +1,28 @@
+"""Joins against a side that is usually small, with a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def join_small(
+    large: DataFrame,
+    small: DataFrame,
+    on,
+    how: str = "inner",
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``large`` to ``small``, broadcasting ``small`` only when it has at most ``max_rows``.
+
+    Counting the small side is one cheap job over a dimension-sized table. Beyond the bound the
+    join is left to the planner (a shuffled sort-merge join, revised at run time by adaptive
+    execution), so a dimension that outgrows memory degrades to a slower plan, not a failure.
+    """
+    if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
+        raise ValueError(f"join_small keeps the large side on the left; {how!r} is not supported")
+    if small.limit(max_rows + 1).count() <= max_rows:
+        small = F.broadcast(small)
+    return large.join(small, on, how)

@@ -12,12 +12,17 @@ _EXACT_LIMIT = 1e15
 def round_half_up(value: Column, scale: int, to: str | None = None) -> Column:
     """Round half away from zero to ``scale`` decimals; cast to ``to`` when given (else double).
 
-    Values too large for the exact decimal path are rounded as doubles instead of failing.
+    Values too large for the exact decimal path are rounded as doubles instead of failing; NaN
+    becomes NULL when the target is not a double.
     """
     exact = F.round(value.cast(_EXACT_VIA), scale)
     target = to or "double"
     fallback = F.round(value.cast("double"), scale)
-    return F.when(F.abs(value) < _EXACT_LIMIT, exact.cast(target)).otherwise(fallback.cast(target))
+    rounded = F.when(F.abs(value) < _EXACT_LIMIT, exact.cast(target)).otherwise(fallback.cast(target))
+    if target == "double":
+        return rounded
+    # NaN has no decimal or integer form.
+    return F.when(~F.isnan(value.cast("double")), rounded)
 
 
 def safe_divide(numerator: Column, denominator: Column) -> Column:

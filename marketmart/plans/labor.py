@@ -166,7 +166,7 @@ def build_growth_by_unemployment_bucket(fact: DataFrame) -> DataFrame:
     bucket = F.round(F.col("unemployment_rate"), 1).cast("decimal(3,1)")
     return (
         fact.groupBy(bucket.alias("unemployment_rate_bucket"))
-        .agg(F.avg("revenue_growth").alias("_avg"))
+        .agg(F.avg(F.col("revenue_growth").cast("decimal(30,12)")).alias("_avg"))
         .select(
             "unemployment_rate_bucket",
             F.round(F.col("_avg"), 2).cast("decimal(10,2)").alias("average_revenue_growth"),

@@ -40,7 +40,7 @@ FACT_COLUMNS = [
     "volume",
 ]
 FULL_FACT_COLUMNS = [*FACT_COLUMNS, "average_daily_volume", "vwap"]
-FACT_PARTITIONING = {"year": F.year("date")}
+FACT_PARTITIONING = {"year": "year(date)"}
 
 
 def build_time_dim(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:

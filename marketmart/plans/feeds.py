@@ -10,7 +10,7 @@ from marketmart.plans.inputs import Inputs
 from marketmart.sources.schemas import PRICE_VALUE_COLUMNS
 from marketmart.store import TableStore
 
-PRICE_PARTITIONING = {"trade_year": F.year("trade_date")}
+PRICE_PARTITIONING = {"trade_year": "year(trade_date)"}
 
 
 def build_price_feed_duplicates(raw_prices: DataFrame) -> DataFrame:

@@ -125,7 +125,7 @@ def build_warehouse_tables(inputs: Inputs, store: TableStore | None = None) -> d
         sectors.build_economic_sector_dim(sectors.build_sector_leader_summary(top)), "economic_sector_dim"
     )
     out["exchange_dim"] = keep(sectors.build_exchange_dim(companies), "exchange_dim")
-    prices = keep(inputs.prices, "current_prices", {"trade_year": F.year("trade_date")})
+    prices = keep(inputs.prices, "current_prices", {"trade_year": "year(trade_date)"})
     out["price_event_dim"] = keep(events.build_price_event_dim(prices), "price_event_dim")
     out["risk_factor_dim"] = keep(events.build_risk_factor_dim(prices, companies), "risk_factor_dim")
     fact = facts.build_price_fact(facts.build_stock_performance_fact(prices, companies))

@@ -18,6 +18,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_SETTING = "marketmart.output.dir"
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
@@ -65,14 +66,14 @@ class TableStore:
     def write(self, df: DataFrame, table: str, partition_by: dict | None = None) -> DataFrame:
         """Write ``df`` as ``table`` and return it read back with the same columns.
 
-        ``partition_by`` maps a partition column name to the expression computing it, e.g.
-        ``{"year": F.year("date")}``. The partition column is stored as a folder level and left out
+        ``partition_by`` maps a partition column name to the SQL expression computing it, e.g.
+        ``{"year": "year(date)"}``. The partition column is stored as a folder level and left out
         of the returned DataFrame.
         """
         columns = df.columns
         writer_df = df
         if partition_by:
-            writer_df = df.withColumns(partition_by)
+            writer_df = df.withColumns({name: F.expr(expr) for name, expr in partition_by.items()})
         writer = writer_df.write.mode("errorifexists").format(self.fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)

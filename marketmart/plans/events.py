@@ -141,13 +141,13 @@ def build_risk_level_by_sector(risk: DataFrame) -> DataFrame:
 
 def price_event_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     """Significant daily price moves as events."""
-    return build_price_event_dim(Inputs(spark, source_dir).prices)
+    return build_price_event_dim(Inputs(spark, source_dir).prices_with("open", "close"))
 
 
 def risk_factor_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-ticker volatility risk with sector."""
     inputs = Inputs(spark, source_dir)
-    return build_risk_factor_dim(inputs.prices, inputs.companies)
+    return build_risk_factor_dim(inputs.prices_with("open", "close"), inputs.companies)
 
 
 def refresh_risk_sectors(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -156,18 +156,20 @@ def refresh_risk_sectors(spark: SparkSession, source_dir: str) -> DataFrame:
     from marketmart.plans.history import build_company_scd1
 
     inputs = Inputs(spark, source_dir)
-    risk = build_risk_factor_dim(inputs.prices, inputs.companies)
+    prices = inputs.prices_with("open", "close")
+    risk = build_risk_factor_dim(prices, inputs.companies)
     companies_now = build_company_scd1(build_company_dim(inputs.companies), inputs.updates)
-    return build_refresh_risk_sectors(risk, inputs.prices, companies_now.select("symbol", "sector"))
+    return build_refresh_risk_sectors(risk, prices, companies_now.select("symbol", "sector"))
 
 
 def risk_price_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each risk row paired with every price row of its ticker."""
     inputs = Inputs(spark, source_dir)
-    return build_risk_price_rows(build_risk_factor_dim(inputs.prices, inputs.companies), inputs.prices)
+    prices = inputs.prices_with("open", "close", "volume")
+    return build_risk_price_rows(build_risk_factor_dim(prices, inputs.companies), prices)
 
 
 def risk_level_by_sector(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ticker counts and mean volatility per sector and risk level."""
     inputs = Inputs(spark, source_dir)
-    return build_risk_level_by_sector(build_risk_factor_dim(inputs.prices, inputs.companies))
+    return build_risk_level_by_sector(build_risk_factor_dim(inputs.prices_with("open", "close"), inputs.companies))

@@ -220,37 +220,42 @@ def build_dropped_price_rows(
 # Jobs: (spark, source_dir) -> DataFrame
 
 
+def _fact_prices(inputs: Inputs) -> DataFrame:
+    """The current prices with just the columns the fact uses."""
+    return inputs.prices_with("open", "close", "volume")
+
+
 def stock_performance_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the daily stock performance fact, partitioned by year."""
     inputs = Inputs(spark, source_dir)
     store = TableStore.for_job(spark, "stock_performance_fact")
-    fact = build_stock_performance_fact(inputs.prices, inputs.companies)
+    fact = build_stock_performance_fact(_fact_prices(inputs), inputs.companies)
     return store.write(fact, "stock_performance_fact", FACT_PARTITIONING)
 
 
 def add_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact's volume restored by a joined update from the price rows."""
     inputs = Inputs(spark, source_dir)
-    fact = build_stock_performance_fact(inputs.prices, inputs.companies).drop("volume")
-    return build_add_volume(fact, inputs.prices)
+    fact = build_stock_performance_fact(_fact_prices(inputs), inputs.companies).drop("volume")
+    return build_add_volume(fact, _fact_prices(inputs))
 
 
 def add_average_daily_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact with each ticker's mean daily volume."""
     inputs = Inputs(spark, source_dir)
-    return build_add_average_daily_volume(build_stock_performance_fact(inputs.prices, inputs.companies))
+    return build_add_average_daily_volume(build_stock_performance_fact(_fact_prices(inputs), inputs.companies))
 
 
 def vwap_by_symbol(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole-history VWAP of the opening price per ticker."""
     inputs = Inputs(spark, source_dir)
-    return build_vwap_by_symbol(fact_rows(inputs.prices, inputs.companies))
+    return build_vwap_by_symbol(fact_rows(_fact_prices(inputs), inputs.companies))
 
 
 def add_vwap(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact with mean daily volume and VWAP."""
     inputs = Inputs(spark, source_dir)
-    fact = build_add_average_daily_volume(build_stock_performance_fact(inputs.prices, inputs.companies))
+    fact = build_add_average_daily_volume(build_stock_performance_fact(_fact_prices(inputs), inputs.companies))
     return build_add_vwap(fact)
 
 
@@ -258,23 +263,23 @@ def price_fact_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the full stock performance fact, partitioned by year."""
     inputs = Inputs(spark, source_dir)
     store = TableStore.for_job(spark, "price_fact_build")
-    fact = build_price_fact(build_stock_performance_fact(inputs.prices, inputs.companies))
+    fact = build_price_fact(build_stock_performance_fact(_fact_prices(inputs), inputs.companies))
     return store.write(fact, "stock_performance_fact", FACT_PARTITIONING)
 
 
 def peak_trading_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total and peak ticker-day volume per month, quarter and year."""
     inputs = Inputs(spark, source_dir)
-    return build_peak_trading_volume(fact_rows(inputs.prices, inputs.companies))
+    return build_peak_trading_volume(fact_rows(_fact_prices(inputs), inputs.companies))
 
 
 def price_volume_relationship(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-ticker correlation of volume with daily percent change."""
     inputs = Inputs(spark, source_dir)
-    return build_price_volume_relationship(fact_rows(inputs.prices, inputs.companies))
+    return build_price_volume_relationship(fact_rows(_fact_prices(inputs), inputs.companies))
 
 
 def dropped_price_rows_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid price rows missing from the fact, with the reason."""
     inputs = Inputs(spark, source_dir)
-    return build_dropped_price_rows(inputs.prices, inputs.companies)
+    return build_dropped_price_rows(inputs.prices_with(), inputs.companies)

@@ -112,9 +112,9 @@ def build_price_event_scd2_apply(
 ) -> DataFrame:
     """Events as known before ``cutoff``, versioned against the events of the whole feed."""
     before = raw_prices.filter(F.col("ingested_at") < F.lit(cutoff))
-    base = build_price_event_dim(sources.current_prices(before))
+    base = build_price_event_dim(sources.current_prices(before, ["open", "close"]))
     history = build_price_event_scd2_init(base, init_date)
-    snapshot = build_price_event_dim(sources.current_prices(raw_prices))
+    snapshot = build_price_event_dim(sources.current_prices(raw_prices, ["open", "close"]))
     cutoff_day = cutoff.astimezone(timezone.utc).date()
     return scd2_merge_snapshot(history, snapshot, EVENT_KEY, EVENT_COMPARED, cutoff_day, "event_id").select(
         *EVENT_SCD_COLUMNS
@@ -152,7 +152,7 @@ def company_scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def price_event_scd2_init(spark: SparkSession, source_dir: str) -> DataFrame:
     """Price events as current versions from 2025-01-01."""
-    return build_price_event_scd2_init(build_price_event_dim(Inputs(spark, source_dir).prices))
+    return build_price_event_scd2_init(build_price_event_dim(Inputs(spark, source_dir).prices_with("open", "close")))
 
 
 def price_event_scd2_apply(spark: SparkSession, source_dir: str) -> DataFrame:

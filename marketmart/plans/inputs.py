@@ -36,6 +36,10 @@ class Inputs:
     def prices(self) -> DataFrame:
         return sources.current_prices(self.raw_prices)
 
+    def prices_with(self, *columns: str) -> DataFrame:
+        """Current prices carrying only the named value columns (plus key and arrival time)."""
+        return sources.current_prices(self.raw_prices, columns)
+
     @cached_property
     def raw_labor(self) -> DataFrame:
         return sources.read_labor_stats(self.spark, self._path("labor_stats"), self.fmt)

@@ -8,6 +8,8 @@ snapshots map-side before the shuffle and the busiest ticker spreads over its tr
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -87,27 +89,33 @@ def price_quarantine(raw: DataFrame) -> DataFrame:
 
 
 def clean_prices(df: DataFrame) -> DataFrame:
-    """NaN prices become NULL and a negative volume becomes NULL."""
-    fixes = {c: F.when(~F.isnan(F.col(c)), F.col(c)) for c in PRICE_VALUE_COLUMNS}
-    fixes["volume"] = F.when(F.col("volume") >= 0, F.col("volume"))
+    """NaN prices become NULL and a negative volume becomes NULL (for the columns present)."""
+    fixes = {c: F.when(~F.isnan(F.col(c)), F.col(c)) for c in PRICE_VALUE_COLUMNS if c in df.columns}
+    if "volume" in df.columns:
+        fixes["volume"] = F.when(F.col("volume") >= 0, F.col("volume"))
     return df.withColumns(fixes)
 
 
-def current_prices(raw: DataFrame) -> DataFrame:
+def current_prices(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``(symbol, trade_date)``: the valid record with the latest ``ingested_at``.
 
     Records equal in symbol, trade date and arrival time are copies, so the maximum of the struct
     led by ``ingested_at`` is the latest record. The reduction is a hash aggregate with a partial
     (map-side) step, which collapses intraday snapshots before anything is shuffled.
+
+    ``columns`` picks the value columns to carry (default: all). The latest record is chosen by
+    arrival time alone, so a narrower struct gives the same rows, and since column pruning cannot
+    look inside the aggregated struct, naming the columns is what keeps the scan narrow.
     """
-    values = ["ingested_at", *PRICE_VALUE_COLUMNS, "volume"]
+    wanted = list(PRICE_VALUE_COLUMNS) + ["volume"] if columns is None else list(columns)
+    values = ["ingested_at", *[c for c in (*PRICE_VALUE_COLUMNS, "volume") if c in wanted]]
     latest = (
         valid_price_records(raw)
         .groupBy("symbol", "trade_date")
         .agg(F.max(F.struct(*values)).alias("r"))
     )
     out = latest.select("symbol", "trade_date", *[F.col(f"r.{c}").alias(c) for c in values])
-    return clean_prices(out).select(*CURRENT_PRICES.fieldNames())
+    return clean_prices(out).select(*[c for c in CURRENT_PRICES.fieldNames() if c in out.columns])
 
 
 def labor_rows(raw: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ agree however Spark plans or re-executes them: keys are always distinct and gap-
 unique order they are the same on every run.
 
 The leading columns should be coarse (a date, a ticker): a group's rows are numbered in one task,
-and the count table has one row per group.
+and the count table has one row per group. The input is computed once and checkpointed, so an
+expensive upstream plan is not run again for the counts.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketmart.store import materialize
+
 
 def _order_columns(order_by: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order_by]
@@ -31,6 +34,7 @@ def assign_keys(
     order_by: Sequence[Column | str],
     start: int = 1,
     group_by: Sequence[str] | None = None,
+    materialize_input: bool = True,
 ) -> DataFrame:
     """Add column ``name`` numbering the rows ``start, start + 1, ...`` in ``order_by`` order.
 
@@ -39,6 +43,9 @@ def assign_keys(
     sorted ascending with NULLs last. NULLs in the group columns form groups of their own. Rows
     tied on the whole order get their numbers in arbitrary order among themselves. The new column
     comes first.
+
+    ``materialize_input=False`` skips the checkpoint when the input is cheap to recompute (a scan
+    of a dimension-sized table).
     """
     if group_by is None:
         if not isinstance(order_by[0], str):
@@ -46,6 +53,9 @@ def assign_keys(
         group_by = [order_by[0]]
     group_by = list(group_by)
     order = _order_columns(order_by)
+    # The counts and the numbered rows read one computed copy of the input.
+    if materialize_input:
+        df = materialize(df)
     # A struct of the group columns is never NULL and compares NULL fields as equal, so it is a
     # single, NULL-safe key for both the window and the join.
     group_key = F.struct(*[F.col(c) for c in group_by])

@@ -44,21 +44,34 @@ RISK_COLUMNS = [
 ]
 
 
+def _move(open_price, close_price):
+    return safe_divide(F.abs(close_price - open_price), open_price)
+
+
+def is_significant(open_price, close_price, min_move: float = MIN_MOVE):
+    """Both prices known, a non-zero open, and a relative move above ``min_move`` (never NULL)."""
+    return F.coalesce(
+        open_price.isNotNull() & close_price.isNotNull() & (open_price != 0) & (_move(open_price, close_price) > min_move),
+        F.lit(False),
+    )
+
+
+def impact(open_price, close_price, high_move: float = HIGH_MOVE):
+    return F.when(_move(open_price, close_price) > high_move, "High Impact").otherwise("Moderate Impact")
+
+
 def significant_moves(prices: DataFrame, min_move: float = MIN_MOVE, high_move: float = HIGH_MOVE) -> DataFrame:
     """Unnumbered events: ticker-days whose open-to-close move exceeds ``min_move``."""
-    move = safe_divide(F.abs(F.col("close") - F.col("open")), F.col("open"))
-    kept = prices.filter(
-        F.col("open").isNotNull() & F.col("close").isNotNull() & (F.col("open") != 0) & (move > min_move)
-    )
-    return kept.select(
+    o, c = F.col("open"), F.col("close")
+    return prices.filter(is_significant(o, c, min_move)).select(
         F.col("trade_date").alias("event_date"),
         F.col("symbol").alias("event_name"),
         F.lit(EVENT_TYPE).alias("event_type"),
         F.lit(EVENT_DESCRIPTION).alias("event_description"),
-        F.when(move > high_move, "High Impact").otherwise("Moderate Impact").alias("impact"),
-        F.col("open").alias("open_price"),
-        F.col("close").alias("close_price"),
-        F.abs(F.col("close") - F.col("open")).alias("absolute_change"),
+        impact(o, c, high_move).alias("impact"),
+        o.alias("open_price"),
+        c.alias("close_price"),
+        F.abs(c - o).alias("absolute_change"),
     )
 
 

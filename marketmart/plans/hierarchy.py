@@ -48,7 +48,7 @@ def build_company_dim(companies: DataFrame) -> DataFrame:
         "full_time_employees",
         "business_summary",
     )
-    return assign_keys(rows, "company_id", ["symbol"]).select(*COMPANY_DIM_COLUMNS)
+    return assign_keys(rows, "company_id", ["symbol"], materialize_input=False).select(*COMPANY_DIM_COLUMNS)
 
 
 def build_clean_company_names(company_dim: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def build_clean_company_names(company_dim: DataFrame) -> DataFrame:
 def build_sector_dim(companies: DataFrame) -> DataFrame:
     """Distinct non-NULL sector names, numbered in name order."""
     names = companies.select(F.col("sector").alias("sector_name")).filter("sector_name IS NOT NULL").distinct()
-    return assign_keys(names, "sector_id", ["sector_name"]).select(
+    return assign_keys(names, "sector_id", ["sector_name"], materialize_input=False).select(
         "sector_id", "sector_name", F.lit(None).cast("string").alias("sector_description")
     )
 
@@ -78,7 +78,9 @@ def _industry_sectors(rows: DataFrame, sector_dim: DataFrame) -> DataFrame:
 
 def build_industry_dim(companies: DataFrame, sector_dim: DataFrame) -> DataFrame:
     """Distinct industry texts (exact), numbered in name order, each with its lowest sector key."""
-    return assign_keys(_industry_sectors(companies, sector_dim), "industry_id", ["industry_name"]).select(
+    return assign_keys(
+        _industry_sectors(companies, sector_dim), "industry_id", ["industry_name"], materialize_input=False
+    ).select(
         "industry_id", "industry_name", "sector_id"
     )
 

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmart.operators import assign_keys, scd1_apply, scd2_apply_changes, scd2_init, scd2_merge_snapshot
+from marketmart.operators import assign_keys, scd1_apply, scd2_apply_changes, scd2_init
 from marketmart.operators.scd import OPEN_END
-from marketmart.plans.events import build_price_event_dim
+from marketmart.plans.events import build_price_event_dim, impact, is_significant
 from marketmart.plans.hierarchy import build_hierarchy
 from marketmart.plans.inputs import Inputs
 from marketmart import sources
-from marketmart.store import TableStore
+from marketmart.store import TableStore, materialize
 
 # Company attributes the updates carry: dimension column -> update column.
 TRACKED = {
@@ -89,7 +90,7 @@ def build_company_scd2_history(companies: DataFrame, updates: DataFrame) -> Data
         F.lit(OPEN_END).cast("date").alias("valid_to"),
         F.lit(True).alias("is_current"),
     )
-    history = assign_keys(first, "version_id", ["symbol"]).select(*COMPANY_HISTORY_COLUMNS)
+    history = assign_keys(first, "version_id", ["symbol"], materialize_input=False).select(*COMPANY_HISTORY_COLUMNS)
     changes = _as_dimension_changes(updates)
     return scd2_apply_changes(
         history,
@@ -110,15 +111,76 @@ def build_price_event_scd2_init(events: DataFrame, as_of=EVENT_VERSIONS_FROM, op
 def build_price_event_scd2_apply(
     raw_prices: DataFrame, cutoff: datetime = CORRECTION_CUTOFF, init_date=BASE_VERSIONS_FROM
 ) -> DataFrame:
-    """Events as known before ``cutoff``, versioned against the events of the whole feed."""
-    before = raw_prices.filter(F.col("ingested_at") < F.lit(cutoff))
-    base = build_price_event_dim(sources.current_prices(before, ["open", "close"]))
-    history = build_price_event_scd2_init(base, init_date)
-    snapshot = build_price_event_dim(sources.current_prices(raw_prices, ["open", "close"]))
+    """Events as known before ``cutoff``, versioned against the events of the whole feed.
+
+    One aggregation per ticker-day yields both its latest record before the cutoff and its latest
+    record overall, so the old and the new event of a key sit in one row and no join is needed.
+    Per key: equal events keep one current version from ``init_date``; a changed event closes on
+    the cutoff date and a new version opens; an event only in the new state opens on the cutoff
+    date; one only in the old state closes with no current version. New versions are numbered
+    after the old ones.
+    """
     cutoff_day = cutoff.astimezone(timezone.utc).date()
-    return scd2_merge_snapshot(history, snapshot, EVENT_KEY, EVENT_COMPARED, cutoff_day, "event_id").select(
-        *EVENT_SCD_COLUMNS
+    early = F.col("ingested_at") < F.lit(cutoff)
+    early_at = F.when(early, F.col("ingested_at"))
+    sides = (
+        sources.valid_price_records(raw_prices)
+        .groupBy(F.col("symbol").alias("event_name"), F.col("trade_date").alias("event_date"))
+        .agg(
+            F.max_by("open", "ingested_at").alias("open"),
+            F.max_by("close", "ingested_at").alias("close"),
+            F.max(early_at).alias("_early_at"),
+            F.max_by(F.when(early, F.col("open")), early_at).alias("old_open"),
+            F.max_by(F.when(early, F.col("close")), early_at).alias("old_close"),
+        )
+    )
+    nan_free = {c: F.when(~F.isnan(c), F.col(c)) for c in ("open", "close", "old_open", "old_close")}
+    sides = sides.withColumns(nan_free)
+    o, c, oo, oc = F.col("open"), F.col("close"), F.col("old_open"), F.col("old_close")
+    sides = sides.select(
+        "event_name",
+        "event_date",
+        (F.col("_early_at").isNotNull() & is_significant(oo, oc)).alias("_old"),
+        is_significant(o, c).alias("_new"),
+        impact(oo, oc).alias("old_impact"),
+        oo.alias("old_open_price"),
+        oc.alias("old_close_price"),
+        F.abs(oc - oo).alias("old_absolute_change"),
+        impact(o, c).alias("new_impact"),
+        o.alias("new_open_price"),
+        c.alias("new_close_price"),
+        F.abs(c - o).alias("new_absolute_change"),
+    )
+    sides = materialize(sides)
+    same = reduce(
+        lambda a, b: a & b, [F.col(f"old_{x}").eqNullSafe(F.col(f"new_{x}")) for x in EVENT_COMPARED]
+    )
+    kept = F.col("_new") & same
+
+    def version(df, side: str, valid_from, valid_to, current):
+        return df.select(
+            "event_name",
+            "event_date",
+            *[F.col(f"{side}_{x}").alias(x) for x in EVENT_COMPARED],
+            F.lit(valid_from).cast("date").alias("valid_from"),
+            valid_to.cast("date").alias("valid_to"),
+            current.alias("is_current"),
+        )
+
+    old = version(
+        sides.filter("_old"),
+        "old",
+        init_date,
+        F.when(kept, F.lit(OPEN_END)).otherwise(F.lit(cutoff_day)),
+        kept,
+    )
+    old = assign_keys(old, "event_id", EVENT_KEY, materialize_input=False)
+    opened = version(
+        sides.filter(F.col("_new") & ~(F.col("_old") & same)), "new", cutoff_day, F.lit(OPEN_END), F.lit(True)
     )
+    start = (old.agg(F.max("event_id")).first()[0] or 0) + 1
+    opened = assign_keys(opened, "event_id", EVENT_KEY, start=start, materialize_input=False)
+    return old.select(*EVENT_SCD_COLUMNS).unionByName(opened.select(*EVENT_SCD_COLUMNS))
 
 
 # ----------------------------------------------------------------------------------------------

@@ -38,7 +38,7 @@ _LABOR_ORDER = [
 
 
 def _numbered_labor(labor: DataFrame, key: str) -> DataFrame:
-    return assign_keys(labor, key, _LABOR_ORDER)
+    return assign_keys(labor, key, _LABOR_ORDER, materialize_input=False)
 
 
 def build_location_dim(labor: DataFrame, country: str = COUNTRY) -> DataFrame:

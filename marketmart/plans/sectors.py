@@ -114,7 +114,7 @@ def build_economic_sector_dim(summary: DataFrame) -> DataFrame:
         .when(cap.between(MEDIUM_IMPACT_CAP, HIGH_IMPACT_CAP), "Medium Impact")
         .otherwise("Low Impact")
     )
-    keyed = assign_keys(summary.drop("companies_in_sector"), "sector_id", ["sector_name"])
+    keyed = assign_keys(summary.drop("companies_in_sector"), "sector_id", ["sector_name"], materialize_input=False)
     return keyed.select(
         "sector_id",
         "sector_name",
@@ -161,7 +161,7 @@ def build_exchange_dim(companies: DataFrame, existing: DataFrame | None = None,
     if existing is not None:
         exchanges = exchanges.join(existing.select("exchange_name"), "exchange_name", "left_anti")
         start = (existing.agg(F.max("exchange_id")).first()[0] or 0) + 1
-    rows = assign_keys(exchanges, "exchange_id", ["exchange_name"], start=start).select(
+    rows = assign_keys(exchanges, "exchange_id", ["exchange_name"], start=start, materialize_input=False).select(
         "exchange_id",
         "exchange_name",
         F.concat(F.substring("exchange_name", 1, 3), F.lit("_Code")).alias("exchange_code"),

@@ -99,9 +99,10 @@ def clean_prices(df: DataFrame) -> DataFrame:
 def current_prices(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``(symbol, trade_date)``: the valid record with the latest ``ingested_at``.
 
-    Records equal in symbol, trade date and arrival time are copies, so the maximum of the struct
-    led by ``ingested_at`` is the latest record. The reduction is a hash aggregate with a partial
-    (map-side) step, which collapses intraday snapshots before anything is shuffled.
+    Records equal in symbol, trade date and arrival time are copies, so taking every value with
+    ``max_by(value, ingested_at)`` gives the latest record (a NULL value of that record included).
+    Each ``max_by`` keeps a fixed-width buffer, so the reduction is a code-generated hash
+    aggregate whose partial (map-side) step collapses intraday snapshots before the shuffle.
 
     ``columns`` picks the value columns to carry (default: all). The latest record is chosen by
     arrival time alone, so a narrower struct gives the same rows, and since column pruning cannot
@@ -109,12 +110,14 @@ def current_prices(raw: DataFrame, columns: Sequence[str] | None = None) -> Data
     """
     wanted = list(PRICE_VALUE_COLUMNS) + ["volume"] if columns is None else list(columns)
     values = ["ingested_at", *[c for c in (*PRICE_VALUE_COLUMNS, "volume") if c in wanted]]
-    latest = (
+    out = (
         valid_price_records(raw)
         .groupBy("symbol", "trade_date")
-        .agg(F.max(F.struct(*values)).alias("r"))
+        .agg(
+            F.max("ingested_at").alias("ingested_at"),
+            *[F.max_by(c, "ingested_at").alias(c) for c in values[1:]],
+        )
     )
-    out = latest.select("symbol", "trade_date", *[F.col(f"r.{c}").alias(c) for c in values])
     return clean_prices(out).select(*[c for c in CURRENT_PRICES.fieldNames() if c in out.columns])
 
 

@@ -89,3 +89,16 @@ class TableStore:
         if schema is not None:
             out = out.select(*[out[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         return out
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and return a copy read from reliable storage.
+
+    Used where a plan would otherwise compute the same expensive input in several branches (a
+    count and the rows it numbers, say): Spark does not share work between branches whose column
+    sets differ. The copy goes to the session's checkpoint folder; without one the plan is
+    returned unchanged and the branches recompute it.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        return df
+    return df.checkpoint(eager=True)

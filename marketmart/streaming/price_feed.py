@@ -239,7 +239,9 @@ class PriceFeedPipeline:
             "volume",
             "ingested_at",
         )
-        keyed = assign_keys(rows, "fact_id", ["date", "symbol"], start=batch_id * _BATCH_ID_SPAN + 1)
+        keyed = assign_keys(
+            rows, "fact_id", ["date", "symbol"], start=batch_id * _BATCH_ID_SPAN + 1, materialize_input=False
+        )
         self._append(keyed.withColumn("batch_id", F.lit(batch_id).cast("long")), "fact")
 
     # ------------------------------------------------------------------------------------------

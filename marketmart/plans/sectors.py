@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketmart.operators import assign_keys, insert_missing
+from marketmart.operators.quantiles import exact_median
 from marketmart.plans.inputs import Inputs
 
 # Fixed texts and tiers of the economic sector dimension.
@@ -33,12 +34,14 @@ EXCHANGE_DEFAULTS = {
 def build_sector_stats(companies: DataFrame) -> DataFrame:
     """Mean headcount and exact median market cap per sector (NULL sector is one group).
 
-    ``median`` keeps a value -> count map per group and merges partial maps, so memory grows with
-    the distinct caps of a sector; ``build_approx_sector_median_market_cap`` is the bounded form.
+    The median comes from :func:`marketmart.operators.quantiles.exact_median`, which ranks only a
+    narrow bracket around the middle, so a sector holding most companies is never gathered in
+    one task.
     """
-    return companies.groupBy("sector").agg(
-        F.avg("full_time_employees").alias("avg_employees"),
-        F.median(F.col("market_cap").cast("double")).alias("median_market_cap"),
+    means = companies.groupBy("sector").agg(F.avg("full_time_employees").alias("avg_employees"))
+    medians = exact_median(companies, ["sector"], "market_cap").withColumnRenamed("median", "median_market_cap")
+    return means.join(medians, means["sector"].eqNullSafe(medians["sector"]), "left").select(
+        means["sector"], "avg_employees", "median_market_cap"
     )
 
 

@@ -146,3 +146,20 @@ def test_scd2_merge_snapshot_versions_and_idempotence(spark):
     assert after.select("vk").distinct().count() == 5
     again = scd2_merge_snapshot(after, snapshot, ["key"], ["v"], dt.date(2020, 1, 1), "vk")
     assert sorted(again.collect()) == sorted(after.collect())
+
+
+def test_exact_median_matches_spark_median_on_skewed_groups(spark):
+    from marketmart.operators.quantiles import exact_median
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(20000):
+        g = "hot" if i % 3 else rng.choice(["a", "b", None])
+        v = rng.choice([None, 5, 5, 5]) if g == "b" else rng.randint(0, 400)
+        rows.append((g, v))
+    rows += [("one", 7), ("two", 1), ("two", 4), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v", accuracy=1000).collect()}
+    want = {r.g: r.m for r in df.groupBy("g").agg(F.median("v").alias("m")).collect() if r.m is not None}
+    assert got == want
+    assert got["two"] == 2.5 and got["one"] == 7.0 and "empty" not in got

@@ -3,7 +3,7 @@
 One streaming query reads the feed once, in arrival order, in any number of micro-batches.
 
 * **State.** A streaming aggregation keeps, per ``(symbol, trade_date)``, the record with the
-  latest ``ingested_at`` (the maximum of a struct led by the arrival time). Spark checkpoints
+  latest ``ingested_at`` (``max_by`` of each value, a fixed-width hash-aggregate state). Spark checkpoints
   that state and the source offsets, so a restart resumes exactly where the last committed batch
   ended: no record is lost or counted twice, whatever the batch boundaries.
 * **Outputs.** In update mode every micro-batch yields the new current record of each ticker-day
@@ -99,7 +99,10 @@ class PriceFeedPipeline:
         latest = (
             parsed.filter(F.col("trade_date").isNotNull())
             .groupBy(*_KEY)
-            .agg(F.max(F.struct(*_VALUES)).alias("r"))
+            .agg(
+                F.max("ingested_at").alias("ingested_at"),
+                *[F.max_by(c, "ingested_at").alias(c) for c in _VALUES[1:]],
+            )
         )
         upsert = latest.writeStream.outputMode("update").foreachBatch(self.process_batch)
         upsert = upsert.option("checkpointLocation", self._path("_checkpoints/upsert"))
@@ -126,10 +129,14 @@ class PriceFeedPipeline:
     # One micro-batch
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the outputs of one micro-batch (``batch`` holds the new current records)."""
-        current = sources.clean_prices(
-            batch.select(*_KEY, *[F.col(f"r.{c}").alias(c) for c in _VALUES])
-        ).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        """Append the outputs of one micro-batch.
+
+        ``batch`` holds, for each ticker-day the micro-batch touched, its current record:
+        ``symbol, trade_date, ingested_at`` and the price and volume columns.
+        """
+        current = sources.clean_prices(batch.select(*_KEY, *_VALUES)).withColumn(
+            "batch_id", F.lit(batch_id).cast("long")
+        )
         current = current.persist()
         try:
             if current.isEmpty():

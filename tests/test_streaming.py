@@ -75,8 +75,7 @@ def test_replayed_batch_changes_nothing(spark, small_dir, scratch):
     inputs = Inputs(spark, small_dir)
     pipeline = PriceFeedPipeline(spark, os.path.join(scratch, "replay"), inputs.companies)
     latest = inputs.prices.select(
-        "symbol", "trade_date",
-        F.struct("ingested_at", "open", "high", "low", "close", "adj_close", "volume").alias("r"),
+        "symbol", "trade_date", "ingested_at", "open", "high", "low", "close", "adj_close", "volume"
     )
     early, late = latest.filter("trade_date < '2012-01-01'"), latest.filter("trade_date >= '2012-01-01'")
     pipeline.process_batch(early, 0)

@@ -11,13 +11,15 @@ One streaming query reads the feed once, in arrival order, in any number of micr
   its final table. A batch replayed after a crash appends identical rows again, and each reader
   is immune to that: latest-wins reductions ignore copies, and the VWAP deltas are keyed by
   batch id.
-  - ``current_prices/``: the current records; latest ``ingested_at`` per key wins.
+  - ``current_prices/``: the current records, partitioned by trade month; latest
+    ``ingested_at`` per key wins. A batch reads back only the months it touched.
   - ``events/``: per touched key, its event (or a marker that it has none); latest wins.
   - ``vwap_deltas/``: per batch and ticker, the exact change of the VWAP sums: the new records'
     contributions minus those of the records they replace (read from ``current_prices/`` as of
     the previous batches). Summed, they give the whole-history VWAP without re-reading history.
   - ``monthly_volume/``: months touched by a batch are re-aggregated from the current prices of
-    those months only; the latest aggregate per month wins. Late records of any age count.
+    those months only (one partition each); the latest aggregate per month wins. Late records of
+    any age count.
   - ``fact/``: rows of the stock performance fact; a key keeps the id of its first batch.
 * **Quarantine.** A second query appends records with an unparseable trade date to a Parquet
   file sink, whose commit log makes it exactly-once.
@@ -58,6 +60,11 @@ def read_feed_stream(
     return reader.load(folder)
 
 
+def _month_number(date):
+    """``yyyymm`` of a date, the partition value of the current-price log."""
+    return F.year(date) * 100 + F.month(date)
+
+
 def _latest_by_key(df: DataFrame, keys, order: str) -> DataFrame:
     """Per key, the row with the largest ``order`` value (ties are identical copies)."""
     rest = [c for c in df.columns if c not in keys and c != order]
@@ -141,7 +148,9 @@ class PriceFeedPipeline:
         try:
             if current.isEmpty():
                 return
-            self._append(current.withColumn("trade_year", F.year("trade_date")), "current_prices", ["trade_year"])
+            self._append(
+                current.withColumn("trade_month", _month_number(F.col("trade_date"))), "current_prices", ["trade_month"]
+            )
             self._append_events(current)
             new_facts = self._fact_rows(current)
             self._append_vwap_deltas(new_facts, batch_id)
@@ -189,21 +198,22 @@ class PriceFeedPipeline:
         )
 
     @staticmethod
-    def _years(df: DataFrame, date_column: str) -> list[int]:
-        """Distinct years of a batch: one value per calendar year, so a short list."""
-        return [r[0] for r in df.select(F.year(date_column)).distinct().collect() if r[0] is not None]
+    def _months(df: DataFrame, date_column: str) -> list[int]:
+        """Distinct ``yyyymm`` months of a batch: at most one value per calendar month."""
+        rows = df.select(_month_number(F.col(date_column))).distinct().collect()
+        return [r[0] for r in rows if r[0] is not None]
 
-    def _price_log(self, years: list[int]) -> DataFrame:
-        """The current-price log restricted to the given trade years (pruned to those folders)."""
-        return self.spark.read.parquet(self._path("current_prices")).filter(F.col("trade_year").isin(years))
+    def _price_log(self, months: list[int]) -> DataFrame:
+        """The current-price log restricted to the given trade months (pruned to those folders)."""
+        return self.spark.read.parquet(self._path("current_prices")).filter(F.col("trade_month").isin(months))
 
     def _previous_current(self, keys: DataFrame, batch_id: int) -> DataFrame | None:
         """The current records, as of the batches before ``batch_id``, of the given keys."""
         if not self._exists("current_prices"):
             return None
-        log = self._price_log(self._years(keys, "trade_date")).filter(F.col("batch_id") < batch_id)
+        log = self._price_log(self._months(keys, "trade_date")).filter(F.col("batch_id") < batch_id)
         log = log.join(keys, _KEY, "left_semi")
-        return _latest_by_key(log.drop("trade_year", "batch_id"), _KEY, "ingested_at")
+        return _latest_by_key(log.drop("trade_month", "batch_id"), _KEY, "ingested_at")
 
     def _append_vwap_deltas(self, new_facts: DataFrame, batch_id: int) -> None:
         keys = new_facts.select(*_KEY)
@@ -224,8 +234,8 @@ class PriceFeedPipeline:
 
     def _append_months(self, new_facts: DataFrame, batch_id: int) -> None:
         months = new_facts.select(F.trunc("trade_date", "month").alias("month_start")).distinct()
-        log = self._price_log(self._years(months, "month_start")).filter(F.col("batch_id") <= batch_id)
-        current = _latest_by_key(log.drop("trade_year", "batch_id"), _KEY, "ingested_at")
+        log = self._price_log(self._months(months, "month_start")).filter(F.col("batch_id") <= batch_id)
+        current = _latest_by_key(log.drop("trade_month", "batch_id"), _KEY, "ingested_at")
         in_fact = self._fact_rows(current).withColumn("month_start", F.trunc("trade_date", "month"))
         refreshed = (
             in_fact.join(F.broadcast(months), "month_start", "left_semi")
@@ -256,7 +266,7 @@ class PriceFeedPipeline:
 
     def current_prices(self) -> DataFrame:
         """One row per ticker-day: the record with the latest arrival time."""
-        log = self.spark.read.parquet(self._path("current_prices")).drop("trade_year", "batch_id")
+        log = self.spark.read.parquet(self._path("current_prices")).drop("trade_month", "batch_id")
         return _latest_by_key(log, _KEY, "ingested_at").select(*CURRENT_PRICES.fieldNames())
 
     def quarantine(self) -> DataFrame:

@@ -22,6 +22,7 @@ from marketmart.functions import (
     weekday_sunday_zero,
 )
 from marketmart.operators import assign_keys, join_small, update_from
+from marketmart.sources import date_series
 from marketmart.plans.inputs import Inputs
 from marketmart.store import TableStore
 
@@ -45,9 +46,7 @@ FACT_PARTITIONING = {"year": "year(date)"}
 
 def build_time_dim(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
     """One row per day from ``start`` to ``end`` inclusive, keyed by days since ``start`` + 1."""
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("date")
-    )
+    days = date_series(spark, start, end)
     dow = weekday_sunday_zero(F.col("date"))
     return days.select(
         (F.datediff("date", F.lit(start).cast("date")) + 1).cast("long").alias("time_id"),

@@ -4,6 +4,7 @@ from marketmart.sources.readers import (
     SchemaMismatchError,
     clean_prices,
     current_prices,
+    date_series,
     labor_rows,
     parse_iso_date,
     price_quarantine,
@@ -32,6 +33,7 @@ __all__ = [
     "SchemaMismatchError",
     "clean_prices",
     "current_prices",
+    "date_series",
     "labor_rows",
     "parse_iso_date",
     "price_quarantine",

@@ -124,3 +124,10 @@ def current_prices(raw: DataFrame, columns: Sequence[str] | None = None) -> Data
 def labor_rows(raw: DataFrame) -> DataFrame:
     """Labour statistics as given, with ``report_date`` parsed from ``yyyy-MM-dd`` text."""
     return raw.withColumn("report_date", parse_iso_date(F.col("report_date")))
+
+
+def date_series(spark: SparkSession, start, end) -> DataFrame:
+    """One row per day from ``start`` to ``end``, both included, in a column ``date``."""
+    return spark.range(1).select(
+        F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("date")
+    )

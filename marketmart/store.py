@@ -102,3 +102,23 @@ def materialize(df: DataFrame) -> DataFrame:
     if df.sparkSession.sparkContext.getCheckpointDir() is None:
         return df
     return df.checkpoint(eager=True)
+
+
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=(), fmt: str = "parquet") -> None:
+    """Write ``df`` to ``path``: ``append`` adds files, ``errorifexists`` refuses a used path.
+
+    Replacing a table in place is not offered; write the new version to a new path instead (as
+    :class:`TableStore` does), so readers of the old version are never cut off.
+    """
+    if mode not in ("append", "errorifexists"):
+        raise ValueError("mode must be 'append' or 'errorifexists'")
+    writer = df.write.mode(mode).format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
+
+
+def register_views(tables: dict[str, DataFrame]) -> None:
+    """Make each table queryable by name from Spark SQL in this session."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)

@@ -16,9 +16,10 @@ from marketmart.streaming.price_feed import PriceFeedPipeline, read_feed_stream
 FEED_FILE = "stock_prices.parquet"
 
 
-def run_pipeline(spark: SparkSession, source_dir: str, job: str) -> PriceFeedPipeline:
-    """Run the feed pipeline over the raw price table of ``source_dir`` and return it."""
-    pipeline = PriceFeedPipeline(spark, new_run_dir(spark, job), Inputs(spark, source_dir).companies)
+def run_pipeline(spark: SparkSession, source_dir: str, job: str, outputs=()) -> PriceFeedPipeline:
+    """Run the feed pipeline over the raw price table of ``source_dir``, keeping ``outputs``."""
+    companies = Inputs(spark, source_dir).companies
+    pipeline = PriceFeedPipeline(spark, new_run_dir(spark, job), companies, outputs=outputs)
     pipeline.run_available(read_feed_stream(spark, source_dir, FEED_FILE))
     return pipeline
 
@@ -30,19 +31,19 @@ def incremental_price_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def streaming_price_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Price events maintained from the streamed feed."""
-    return run_pipeline(spark, source_dir, "streaming_price_events").events()
+    return run_pipeline(spark, source_dir, "streaming_price_events", ["events"]).events()
 
 
 def streaming_vwap_by_symbol(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole-history VWAP per ticker maintained from the streamed feed."""
-    return run_pipeline(spark, source_dir, "streaming_vwap_by_symbol").vwap()
+    return run_pipeline(spark, source_dir, "streaming_vwap_by_symbol", ["vwap"]).vwap()
 
 
 def streaming_monthly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly total and peak volume maintained from the streamed feed."""
-    return run_pipeline(spark, source_dir, "streaming_monthly_volume").monthly_volume()
+    return run_pipeline(spark, source_dir, "streaming_monthly_volume", ["monthly_volume"]).monthly_volume()
 
 
 def stock_fact_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stock performance fact maintained incrementally from the streamed feed."""
-    return run_pipeline(spark, source_dir, "stock_fact_incremental_refresh").fact()
+    return run_pipeline(spark, source_dir, "stock_fact_incremental_refresh", ["fact"]).fact()

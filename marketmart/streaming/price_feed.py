@@ -29,6 +29,8 @@ Nothing under ``root`` is ever deleted or rewritten; the logs only grow.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,6 +43,8 @@ from marketmart.plans import facts as fact_plans
 from marketmart.sources.schemas import CURRENT_PRICES, PRICE_VALUE_COLUMNS, STOCK_PRICES
 
 _VALUES = ["ingested_at", *PRICE_VALUE_COLUMNS, "volume"]
+# Logs kept besides the current prices and the quarantine, which are always kept.
+OUTPUTS = ("events", "vwap", "monthly_volume", "fact")
 _KEY = ["symbol", "trade_date"]
 # Ids of fact rows first written in batch b start at b * _BATCH_ID_SPAN + 1.
 _BATCH_ID_SPAN = 1 << 32
@@ -77,7 +81,9 @@ class PriceFeedPipeline:
 
     ``root`` holds the checkpoints and logs of one pipeline and must be on storage every executor
     and the driver can reach. ``companies`` (the static profiles) decides which tickers enter the
-    fact; the calendar bounds are those of the batch fact.
+    fact; the calendar bounds are those of the batch fact. ``outputs`` names the logs to keep
+    besides the current prices and the quarantine; keep the same set across restarts of one
+    ``root``.
     """
 
     def __init__(
@@ -87,12 +93,17 @@ class PriceFeedPipeline:
         companies: DataFrame,
         start: str = fact_plans.CALENDAR_START,
         end: str = fact_plans.CALENDAR_END,
+        outputs: Iterable[str] = OUTPUTS,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.companies = companies
         self.start = start
         self.end = end
+        self.outputs = set(outputs)
+        unknown = self.outputs - set(OUTPUTS)
+        if unknown:
+            raise ValueError(f"unknown outputs {sorted(unknown)}; choose from {OUTPUTS}")
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -151,11 +162,15 @@ class PriceFeedPipeline:
             self._append(
                 current.withColumn("trade_month", _month_number(F.col("trade_date"))), "current_prices", ["trade_month"]
             )
-            self._append_events(current)
+            if "events" in self.outputs:
+                self._append_events(current)
             new_facts = self._fact_rows(current)
-            self._append_vwap_deltas(new_facts, batch_id)
-            self._append_months(new_facts, batch_id)
-            self._append_fact(new_facts, batch_id)
+            if "vwap" in self.outputs:
+                self._append_vwap_deltas(new_facts, batch_id)
+            if "monthly_volume" in self.outputs:
+                self._append_months(new_facts, batch_id)
+            if "fact" in self.outputs:
+                self._append_fact(new_facts, batch_id)
         finally:
             current.unpersist()
 

@@ -163,3 +163,20 @@ def test_exact_median_matches_spark_median_on_skewed_groups(spark):
     want = {r.g: r.m for r in df.groupBy("g").agg(F.median("v").alias("m")).collect() if r.m is not None}
     assert got == want
     assert got["two"] == 2.5 and got["one"] == 7.0 and "empty" not in got
+
+
+def test_written_tables_read_back_and_register_as_views(spark, scratch):
+    import os
+
+    from marketmart.store import TableStore, register_views, write_table
+
+    df = spark.createDataFrame([(1, dt.date(2020, 1, 1)), (2, dt.date(2021, 5, 1))], "id long, date date")
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    back = store.write(df, "t", {"year": "year(date)"})
+    assert back.schema == df.schema and sorted(back.collect()) == sorted(df.collect())
+    path = os.path.join(scratch, "appended")
+    write_table(df, path)
+    write_table(df, path, mode="append")
+    assert spark.read.parquet(path).count() == 4
+    register_views({"round_trip": back})
+    assert spark.sql("SELECT count(*) FROM round_trip").first()[0] == 2

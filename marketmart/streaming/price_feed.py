@@ -24,7 +24,8 @@ One streaming query reads the feed once, in arrival order, in any number of micr
 * **Quarantine.** A second query appends records with an unparseable trade date to a Parquet
   file sink, whose commit log makes it exactly-once.
 
-Nothing under ``root`` is ever deleted or rewritten; the logs only grow.
+Nothing under ``root`` is ever deleted or rewritten; the logs only grow. :meth:`compact` writes
+the current prices to a new snapshot folder, and later reads start from it.
 """
 
 from __future__ import annotations
@@ -279,11 +280,50 @@ class PriceFeedPipeline:
     # ------------------------------------------------------------------------------------------
     # Reading the maintained tables
 
-    def current_prices(self) -> DataFrame:
-        """One row per ticker-day: the record with the latest arrival time."""
-        log = self.spark.read.parquet(self._path("current_prices")).drop("trade_month", "batch_id")
+    def _compacted_upto(self) -> int | None:
+        """Batch id covered by the newest finished compaction, if any."""
+        if not self._exists("compactions"):
+            return None
+        return self.spark.read.parquet(self._path("compactions")).agg(F.max("upto")).first()[0]
+
+    def compact(self) -> int | None:
+        """Write the current prices as of the last processed batch to a new snapshot folder.
+
+        Readers then start from the snapshot and add only the log entries of later batches. The
+        snapshot is recorded in ``compactions/`` after it is fully written, so a compaction that
+        stops half-way is never read. Nothing is removed. Returns the batch id covered.
+        """
+        if not self._exists("current_prices"):
+            return None
+        upto = self.spark.read.parquet(self._path("current_prices")).agg(F.max("batch_id")).first()[0]
+        if upto is None or upto == self._compacted_upto():
+            return upto
+        snapshot = self._current_rows(upto_batch=upto).withColumn("trade_month", _month_number(F.col("trade_date")))
+        target = self._path(f"snapshots/upto={upto}")
+        snapshot.write.mode("errorifexists").partitionBy("trade_month").parquet(target)
+        marker = self.spark.range(1).select(F.lit(upto).cast("long").alias("upto"))
+        self._append(marker, "compactions")
+        return upto
+
+    def _current_rows(self, upto_batch: int | None = None) -> DataFrame:
+        log = self.spark.read.parquet(self._path("current_prices"))
+        if upto_batch is not None:
+            log = log.filter(F.col("batch_id") <= upto_batch)
+        done = self._compacted_upto()
+        if done is not None and (upto_batch is None or done <= upto_batch):
+            snapshot = self.spark.read.parquet(self._path(f"snapshots/upto={done}")).drop("trade_month")
+            log = log.filter(F.col("batch_id") > done).drop("trade_month", "batch_id").unionByName(snapshot)
+        else:
+            log = log.drop("trade_month", "batch_id")
         return _latest_by_key(log, _KEY, "ingested_at").select(*CURRENT_PRICES.fieldNames())
 
+    def current_prices(self) -> DataFrame:
+        """One row per ticker-day: the record with the latest arrival time.
+
+        Starts from the newest compacted snapshot, when there is one, and adds later log entries.
+        """
+        return self._current_rows()
+
     def quarantine(self) -> DataFrame:
         """Records rejected for an unparseable trade date (the file sink's committed files)."""
         schema = "symbol string, trade_date_text string, ingested_at timestamp, source_file string, reason string"

@@ -44,6 +44,9 @@ def test_stream_with_restart_equals_batch(spark, small_dir, scratch):
     _land(spark, small_dir, landing, 0, PIECES // 2)
     first = PriceFeedPipeline(spark, root, inputs.companies)
     first.run_available(read_feed_stream(spark, landing, "feed-*.parquet", max_files_per_trigger=1))
+    # Compacted after the first stop: the final reads below start from this snapshot.
+    assert first.compact() == PIECES // 2 - 1
+    assert first.compact() == PIECES // 2 - 1
     # Stopped; more files arrive; a new pipeline object resumes from the same checkpoints.
     _land(spark, small_dir, landing, PIECES // 2, PIECES)
     second = PriceFeedPipeline(spark, root, inputs.companies)

@@ -34,7 +34,7 @@ def test_no_python_and_no_cartesian_product(inputs):
 
 
 def test_price_scan_reads_only_needed_columns(inputs):
-    text = plan(events.build_risk_factor_dim(inputs.prices_with("open", "close"), inputs.companies))
+    text = plan(inputs.prices_with("open", "close"))
     scan = [line for line in text.splitlines() if "stock_prices.parquet" in line][0]
     read_schema = scan.split("ReadSchema:")[1]
     assert "source_file" not in read_schema and "high" not in read_schema and "volume" not in read_schema

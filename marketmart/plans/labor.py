@@ -191,6 +191,35 @@ def build_headquarters_match_audit(companies: DataFrame, labor: DataFrame) -> Da
     return companies.select("symbol", "city").join(areas, "city", "left_anti").select("symbol", "city")
 
 
+def build_monthly_volume_vs_unemployment(fact: DataFrame, labor_rows: DataFrame) -> DataFrame:
+    """Per month of the stock fact: traded volume beside the mean unemployment rate that month.
+
+    Both sides are aggregated to one row per month before they meet, so the join is between two
+    month-grain tables. ``mean_unemployment_rate`` is the unweighted mean of the non-NULL rates of
+    the labour rows dated in the month (NULL if none); ``reporting_areas`` counts their distinct
+    area names.
+    """
+    volume = fact.groupBy(F.trunc("date", "month").alias("month_start")).agg(
+        F.sum("volume").cast("long").alias("total_volume"),
+        F.count(F.lit(1)).cast("long").alias("ticker_days"),
+    )
+    rates = (
+        labor_rows.filter(F.col("report_date").isNotNull())
+        .groupBy(F.trunc("report_date", "month").alias("month_start"))
+        .agg(
+            F.avg("unemployment_rate").alias("mean_unemployment_rate"),
+            F.count_distinct("state_area").cast("long").alias("reporting_areas"),
+        )
+    )
+    return volume.join(rates, "month_start", "left").select(
+        "month_start",
+        "total_volume",
+        "ticker_days",
+        "mean_unemployment_rate",
+        F.coalesce(F.col("reporting_areas"), F.lit(0)).cast("long").alias("reporting_areas"),
+    )
+
+
 def build_unemployment_tables(inputs: Inputs, report_date: str = DEFAULT_REPORT_DATE, same_month: bool = True):
     company_dim = build_company_dim(inputs.companies)
     location_dim = build_location_dim(inputs.labor)
@@ -266,3 +295,12 @@ def unemployment_fact_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored.select(
         "fact_id", "symbol", "state_area", "fips_code", "market_cap", "sector", "unemployment_rate", "revenue_growth"
     )
+
+
+def monthly_volume_vs_unemployment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly traded volume of the stock fact beside that month's mean unemployment rate."""
+    from marketmart.plans.facts import fact_rows
+
+    inputs = Inputs(spark, source_dir)
+    fact = fact_rows(inputs.prices_with("open", "close", "volume"), inputs.companies)
+    return build_monthly_volume_vs_unemployment(fact, inputs.labor)

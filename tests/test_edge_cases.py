@@ -219,3 +219,24 @@ def test_growth_buckets(spark):
     ).select(F.col("r").cast("decimal(5,2)").alias("unemployment_rate"), F.col("g").cast("decimal(5,2)").alias("revenue_growth"))
     out = [(float(r[0]), float(r[1])) for r in labor.build_growth_by_unemployment_bucket(fact).collect()]
     assert out == [(5.1, 0.23), (5.0, 0.10)]
+
+
+def test_monthly_volume_beside_unemployment(spark):
+    fact = spark.createDataFrame(
+        [(dt.date(2020, 1, 2), 10), (dt.date(2020, 1, 3), None), (dt.date(2020, 2, 3), 5)], "date date, volume long"
+    )
+    lab = sources.labor_rows(
+        rows.labor(
+            spark,
+            [
+                dict(fips_code="01", state_area="A", report_date="2020-01-01", unemployment_rate=4.0),
+                dict(fips_code="02", state_area="B", report_date="2020-01-01", unemployment_rate=6.0),
+                dict(fips_code="02", state_area="B", report_date="2020-01-01", unemployment_rate=None),
+                dict(fips_code="03", state_area="C", report_date="1/1/2020", unemployment_rate=9.0),
+            ],
+        )
+    )
+    got = {r.month_start: r for r in labor.build_monthly_volume_vs_unemployment(fact, lab).collect()}
+    jan, feb = got[dt.date(2020, 1, 1)], got[dt.date(2020, 2, 1)]
+    assert (jan.total_volume, jan.ticker_days, jan.mean_unemployment_rate, jan.reporting_areas) == (10, 2, 5.0, 2)
+    assert (feb.total_volume, feb.mean_unemployment_rate, feb.reporting_areas) == (5, None, 0)

@@ -20,7 +20,9 @@ One streaming query reads the feed once, in arrival order, in any number of micr
   - ``monthly_volume/``: months touched by a batch are re-aggregated from the current prices of
     those months only (one partition each); the latest aggregate per month wins. Late records of
     any age count.
-  - ``fact/``: rows of the stock performance fact; a key keeps the id of its first batch.
+  - ``fact/``: rows of the stock performance fact; a key keeps the id of its first batch. Its
+    mean volume and VWAP come from the same per-ticker deltas (which also count non-NULL
+    volumes), so they are refreshed without re-reading the fact.
 * **Quarantine.** A second query appends records with an unparseable trade date to a Parquet
   file sink, whose commit log makes it exactly-once.
 
@@ -37,7 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketmart import sources
-from marketmart.functions import title_case
+from marketmart.functions import round_half_up, title_case
 from marketmart.operators import assign_keys
 from marketmart.plans import events as event_plans
 from marketmart.plans import facts as fact_plans
@@ -166,7 +168,7 @@ class PriceFeedPipeline:
             if "events" in self.outputs:
                 self._append_events(current)
             new_facts = self._fact_rows(current)
-            if "vwap" in self.outputs:
+            if self.outputs & {"vwap", "fact"}:
                 self._append_vwap_deltas(new_facts, batch_id)
             if "monthly_volume" in self.outputs:
                 self._append_months(new_facts, batch_id)
@@ -211,6 +213,7 @@ class PriceFeedPipeline:
             *_KEY[1:],
             F.coalesce(weighted, F.lit(0).cast("decimal(38,6)")).cast("decimal(38,6)").alias("w"),
             F.coalesce(F.col("volume"), F.lit(0)).cast("decimal(38,0)").alias("v"),
+            F.col("volume").isNotNull().cast("long").alias("c"),
         )
 
     @staticmethod
@@ -240,11 +243,19 @@ class PriceFeedPipeline:
             # Only keys that were already in the fact have a contribution to retract.
             old_facts = old.join(keys, _KEY, "left_semi")
             retract = self._contribution(old_facts).select(
-                "symbol", "trade_date", (-F.col("w")).alias("w"), (-F.col("v")).alias("v"), F.lit(-1).alias("n")
+                "symbol",
+                "trade_date",
+                (-F.col("w")).alias("w"),
+                (-F.col("v")).alias("v"),
+                (-F.col("c")).alias("c"),
+                F.lit(-1).alias("n"),
             )
             parts = new.unionByName(retract)
         deltas = parts.groupBy("symbol").agg(
-            F.sum("w").alias("dw"), F.sum("v").alias("dv"), F.sum("n").cast("long").alias("dn")
+            F.sum("w").alias("dw"),
+            F.sum("v").alias("dv"),
+            F.sum("n").cast("long").alias("dn"),
+            F.sum("c").cast("long").alias("dc"),
         )
         self._append(deltas.withColumn("batch_id", F.lit(batch_id).cast("long")), "vwap_deltas")
 
@@ -335,11 +346,17 @@ class PriceFeedPipeline:
         latest = _latest_by_key(log, ["event_name", "event_date"], "ingested_at").filter("is_event")
         return assign_keys(latest, "event_id", ["event_name", "event_date"]).select(*event_plans.EVENT_COLUMNS)
 
+    def _symbol_totals(self) -> DataFrame:
+        """Per ticker in the fact: the summed deltas (a replayed batch counts once)."""
+        deltas = self.spark.read.parquet(self._path("vwap_deltas")).dropDuplicates(["batch_id", "symbol"])
+        totals = deltas.groupBy("symbol").agg(
+            F.sum("dw").alias("w"), F.sum("dv").alias("v"), F.sum("dn").alias("n"), F.sum("dc").alias("c")
+        )
+        return totals.filter(F.col("n") > 0)
+
     def vwap(self) -> DataFrame:
         """Whole-history VWAP per ticker in the fact, summed from the exact deltas."""
-        deltas = self.spark.read.parquet(self._path("vwap_deltas")).dropDuplicates(["batch_id", "symbol"])
-        totals = deltas.groupBy("symbol").agg(F.sum("dw").alias("w"), F.sum("dv").alias("v"), F.sum("dn").alias("n"))
-        return totals.filter(F.col("n") > 0).select(
+        return self._symbol_totals().select(
             "symbol", F.try_divide(F.col("w").cast("double"), F.col("v").cast("double")).alias("vwap")
         )
 
@@ -366,4 +383,13 @@ class PriceFeedPipeline:
             first_id, (F.col("symbol") == F.col("_s")) & (F.col("date") == F.col("_d"))
         ).withColumnRenamed("_id", "fact_id")
         rows = rows.select(*fact_plans.FACT_COLUMNS)
-        return fact_plans.build_price_fact(rows)
+        # The whole-history figures come from the per-ticker deltas (one row per ticker and batch),
+        # so refreshing them never re-reads the fact.
+        totals = self._symbol_totals().select(
+            "symbol",
+            round_half_up(F.try_divide(F.col("v").cast("double"), F.col("c").cast("double")), 0, "long").alias(
+                "average_daily_volume"
+            ),
+            F.try_divide(F.col("w").cast("double"), F.col("v").cast("double")).alias("vwap"),
+        )
+        return rows.join(totals, "symbol", "left").select(*fact_plans.FULL_FACT_COLUMNS)

@@ -27,7 +27,8 @@ One streaming query reads the feed once, in arrival order, in any number of micr
   file sink, whose commit log makes it exactly-once.
 
 Nothing under ``root`` is ever deleted or rewritten; the logs only grow. :meth:`compact` writes
-the current prices to a new snapshot folder, and later reads start from it.
+the reduced current-price, event and fact logs to new snapshot folders, and later reads start
+from them.
 """
 
 from __future__ import annotations
@@ -291,49 +292,78 @@ class PriceFeedPipeline:
     # ------------------------------------------------------------------------------------------
     # Reading the maintained tables
 
-    def _compacted_upto(self) -> int | None:
-        """Batch id covered by the newest finished compaction, if any."""
+    # Logs that compaction snapshots: name -> (key columns, partition column or None).
+    _COMPACTED = {
+        "current_prices": (_KEY, "trade_month"),
+        "events": (["event_name", "event_date"], None),
+        "fact": (["symbol", "date"], None),
+    }
+
+    def _compacted_upto(self, name: str) -> int | None:
+        """Batch id covered by the newest finished compaction of log ``name``, if any."""
         if not self._exists("compactions"):
             return None
-        return self.spark.read.parquet(self._path("compactions")).agg(F.max("upto")).first()[0]
+        markers = self.spark.read.parquet(self._path("compactions")).filter(F.col("log") == name)
+        return markers.agg(F.max("upto")).first()[0]
+
+    def _reduce(self, name: str, rows: DataFrame) -> DataFrame:
+        """One row per key of log ``name``: the latest values; fact rows keep their first id."""
+        keys, _ = self._COMPACTED[name]
+        if name != "fact":
+            return _latest_by_key(rows, keys, "ingested_at")
+        first_id = rows.groupBy(*keys).agg(F.min("fact_id").alias("fact_id"))
+        return _latest_by_key(rows.drop("fact_id"), keys, "ingested_at").join(first_id, keys)
+
+    def _reduced(self, name: str, upto_batch: int | None = None) -> DataFrame:
+        """Log ``name`` reduced to one row per key, starting from its newest snapshot."""
+        _, partition = self._COMPACTED[name]
+        extra = ["batch_id"] + ([partition] if partition else [])
+        log = self.spark.read.parquet(self._path(name))
+        if upto_batch is not None:
+            log = log.filter(F.col("batch_id") <= upto_batch)
+        done = self._compacted_upto(name)
+        if done is not None and (upto_batch is None or done <= upto_batch):
+            snapshot = self.spark.read.parquet(self._path(f"snapshots/{name}/upto={done}"))
+            if partition:
+                snapshot = snapshot.drop(partition)
+            log = log.filter(F.col("batch_id") > done).drop(*extra).unionByName(snapshot)
+        else:
+            log = log.drop(*extra)
+        return self._reduce(name, log)
 
     def compact(self) -> int | None:
-        """Write the current prices as of the last processed batch to a new snapshot folder.
+        """Snapshot each log as of the last processed batch into a new folder.
 
-        Readers then start from the snapshot and add only the log entries of later batches. The
+        Readers then start from the snapshot and add only the log entries of later batches. A
         snapshot is recorded in ``compactions/`` after it is fully written, so a compaction that
         stops half-way is never read. Nothing is removed. Returns the batch id covered.
         """
         if not self._exists("current_prices"):
             return None
         upto = self.spark.read.parquet(self._path("current_prices")).agg(F.max("batch_id")).first()[0]
-        if upto is None or upto == self._compacted_upto():
-            return upto
-        snapshot = self._current_rows(upto_batch=upto).withColumn("trade_month", _month_number(F.col("trade_date")))
-        target = self._path(f"snapshots/upto={upto}")
-        snapshot.write.mode("errorifexists").partitionBy("trade_month").parquet(target)
-        marker = self.spark.range(1).select(F.lit(upto).cast("long").alias("upto"))
-        self._append(marker, "compactions")
+        if upto is None:
+            return None
+        for name, (_, partition) in self._COMPACTED.items():
+            if not self._exists(name) or self._compacted_upto(name) == upto:
+                continue
+            snapshot = self._reduced(name, upto_batch=upto)
+            writer_df = snapshot
+            if partition:
+                writer_df = snapshot.withColumn(partition, _month_number(F.col("trade_date")))
+            writer = writer_df.write.mode("errorifexists")
+            if partition:
+                writer = writer.partitionBy(partition)
+            writer.parquet(self._path(f"snapshots/{name}/upto={upto}"))
+            marker = self.spark.range(1).select(F.lit(name).alias("log"), F.lit(upto).cast("long").alias("upto"))
+            self._append(marker, "compactions")
         return upto
 
-    def _current_rows(self, upto_batch: int | None = None) -> DataFrame:
-        log = self.spark.read.parquet(self._path("current_prices"))
-        if upto_batch is not None:
-            log = log.filter(F.col("batch_id") <= upto_batch)
-        done = self._compacted_upto()
-        if done is not None and (upto_batch is None or done <= upto_batch):
-            snapshot = self.spark.read.parquet(self._path(f"snapshots/upto={done}")).drop("trade_month")
-            log = log.filter(F.col("batch_id") > done).drop("trade_month", "batch_id").unionByName(snapshot)
-        else:
-            log = log.drop("trade_month", "batch_id")
-        return _latest_by_key(log, _KEY, "ingested_at").select(*CURRENT_PRICES.fieldNames())
-
     def current_prices(self) -> DataFrame:
         """One row per ticker-day: the record with the latest arrival time.
 
         Starts from the newest compacted snapshot, when there is one, and adds later log entries.
         """
-        return self._current_rows()
+        return self._reduced("current_prices").select(*CURRENT_PRICES.fieldNames())
 
     def quarantine(self) -> DataFrame:
         """Records rejected for an unparseable trade date (the file sink's committed files)."""
@@ -342,8 +372,7 @@ class PriceFeedPipeline:
 
     def events(self) -> DataFrame:
         """Events of the current records, numbered by ticker and date."""
-        log = self.spark.read.parquet(self._path("events")).drop("batch_id")
-        latest = _latest_by_key(log, ["event_name", "event_date"], "ingested_at").filter("is_event")
+        latest = self._reduced("events").filter("is_event")
         return assign_keys(latest, "event_id", ["event_name", "event_date"]).select(*event_plans.EVENT_COLUMNS)
 
     def _symbol_totals(self) -> DataFrame:
@@ -374,15 +403,7 @@ class PriceFeedPipeline:
 
         Each ticker-day takes its latest values and keeps the id it was first written with.
         """
-        log = self.spark.read.parquet(self._path("fact")).drop("batch_id")
-        first_id = log.groupBy(F.col("symbol").alias("_s"), F.col("date").alias("_d")).agg(
-            F.min("fact_id").alias("_id")
-        )
-        latest = _latest_by_key(log.drop("fact_id"), ["symbol", "date"], "ingested_at")
-        rows = latest.join(
-            first_id, (F.col("symbol") == F.col("_s")) & (F.col("date") == F.col("_d"))
-        ).withColumnRenamed("_id", "fact_id")
-        rows = rows.select(*fact_plans.FACT_COLUMNS)
+        rows = self._reduced("fact").select(*fact_plans.FACT_COLUMNS)
         # The whole-history figures come from the per-ticker deltas (one row per ticker and batch),
         # so refreshing them never re-reads the fact.
         totals = self._symbol_totals().select(

@@ -6,6 +6,7 @@ result is computed once and a lost executor never forces a rebuild from the raw
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,43 +99,77 @@ FOREIGN_KEYS = [
 ]
 
 
-def build_warehouse_tables(inputs: Inputs, store: TableStore | None = None) -> dict[str, DataFrame]:
+def build_warehouse_tables(
+    inputs: Inputs, store: TableStore | None = None, parallelism: int = 4
+) -> dict[str, DataFrame]:
     """All twelve warehouse tables, wired in dependency order.
 
     With a ``store`` every table is written when built and the stored copy feeds later steps.
+    Tables of one dependency level do not depend on each other; their writes are submitted
+    together from up to ``parallelism`` threads, so small dimension jobs share the cluster instead
+    of queueing behind each other.
     """
+    spark = inputs.spark
+    companies = inputs.companies
+    labor_rows = inputs.labor
+    out: dict[str, DataFrame] = {}
 
-    def keep(df: DataFrame, name: str, partition_by=None) -> DataFrame:
+    def keep(name: str, make, partition_by=None) -> DataFrame:
+        df = make()
         return store.write(df, name, partition_by) if store is not None else df
 
-    companies = inputs.companies
-    spark = inputs.spark
-    out: dict[str, DataFrame] = {}
-    out["sector_dim"] = keep(hierarchy.build_sector_dim(companies), "sector_dim")
-    out["industry_dim"] = keep(hierarchy.build_industry_dim(companies, out["sector_dim"]), "industry_dim")
-    cleaned = hierarchy.build_clean_company_names(hierarchy.build_company_dim(companies))
-    exact = hierarchy.build_link_industries_exact(cleaned, companies, out["industry_dim"])
-    out["company_dim"] = keep(
-        hierarchy.build_link_industries_normalized(exact, companies, out["industry_dim"]), "company_dim"
+    def level(tasks) -> None:
+        if store is None or parallelism <= 1 or len(tasks) == 1:
+            for name, make, partition_by in tasks:
+                out[name] = keep(name, make, partition_by)
+            return
+        with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
+            futures = {name: pool.submit(keep, name, make, part) for name, make, part in tasks}
+            for name, future in futures.items():
+                out[name] = future.result()
+
+    def economic_sectors():
+        top = sectors.build_sector_top_companies(companies)
+        return sectors.build_economic_sector_dim(sectors.build_sector_leader_summary(top))
+
+    level(
+        [
+            ("sector_dim", lambda: hierarchy.build_sector_dim(companies), None),
+            ("time_dim", lambda: facts.build_time_dim(spark), None),
+            ("location_dim", lambda: labor.build_location_dim(labor_rows), None),
+            ("state_labor_dim", lambda: labor.build_state_labor_averages(labor_rows), None),
+            ("economic_sector_dim", economic_sectors, None),
+            ("exchange_dim", lambda: sectors.build_exchange_dim(companies), None),
+            ("current_prices", lambda: inputs.prices, {"trade_year": "year(trade_date)"}),
+        ]
     )
-    out["time_dim"] = keep(facts.build_time_dim(spark), "time_dim")
-    out["location_dim"] = keep(labor.build_location_dim(inputs.labor), "location_dim")
-    out["state_labor_dim"] = keep(labor.build_state_labor_averages(inputs.labor), "state_labor_dim")
-    top = sectors.build_sector_top_companies(companies)
-    out["economic_sector_dim"] = keep(
-        sectors.build_economic_sector_dim(sectors.build_sector_leader_summary(top)), "economic_sector_dim"
-    )
-    out["exchange_dim"] = keep(sectors.build_exchange_dim(companies), "exchange_dim")
-    prices = keep(inputs.prices, "current_prices", {"trade_year": "year(trade_date)"})
-    out["price_event_dim"] = keep(events.build_price_event_dim(prices), "price_event_dim")
-    out["risk_factor_dim"] = keep(events.build_risk_factor_dim(prices, companies), "risk_factor_dim")
-    fact = facts.build_price_fact(facts.build_stock_performance_fact(prices, companies))
-    out["stock_performance_fact"] = keep(fact, "stock_performance_fact", facts.FACT_PARTITIONING)
-    company_keys = out["company_dim"].select("symbol", "company_id")
-    unemployment = labor.build_company_unemployment_fact(companies, company_keys, out["location_dim"])
-    out["company_unemployment_fact"] = keep(
-        labor.build_add_revenue_growth(unemployment, companies, company_keys), "company_unemployment_fact"
+    prices = out.pop("current_prices")
+    level(
+        [
+            ("industry_dim", lambda: hierarchy.build_industry_dim(companies, out["sector_dim"]), None),
+            ("price_event_dim", lambda: events.build_price_event_dim(prices), None),
+            ("risk_factor_dim", lambda: events.build_risk_factor_dim(prices, companies), None),
+            (
+                "stock_performance_fact",
+                lambda: facts.build_price_fact(facts.build_stock_performance_fact(prices, companies)),
+                facts.FACT_PARTITIONING,
+            ),
+        ]
     )
+
+    def linked_companies():
+        cleaned = hierarchy.build_clean_company_names(hierarchy.build_company_dim(companies))
+        exact = hierarchy.build_link_industries_exact(cleaned, companies, out["industry_dim"])
+        return hierarchy.build_link_industries_normalized(exact, companies, out["industry_dim"])
+
+    level([("company_dim", linked_companies, None)])
+
+    def unemployment_fact():
+        company_keys = out["company_dim"].select("symbol", "company_id")
+        fact = labor.build_company_unemployment_fact(companies, company_keys, out["location_dim"])
+        return labor.build_add_revenue_growth(fact, companies, company_keys)
+
+    level([("company_unemployment_fact", unemployment_fact, None)])
     return {name: out[name] for name in WAREHOUSE_TABLES}
 
 

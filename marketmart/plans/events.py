@@ -10,6 +10,7 @@ from marketmart.operators import assign_keys, join_small
 from marketmart.plans.inputs import Inputs
 
 MIN_MOVE = 0.005  # |close - open| / open above this is an event
+MODERATE_MOVE = 0.005  # above this an event is Moderate Impact (below, with a lower MIN_MOVE, Low)
 HIGH_MOVE = 0.05  # ... and above this a High Impact one
 EVENT_TYPE = "Significant Price Change"
 EVENT_DESCRIPTION = "A significant change in closing price compared to opening price."
@@ -56,8 +57,16 @@ def is_significant(open_price, close_price, min_move: float = MIN_MOVE):
     )
 
 
-def impact(open_price, close_price, high_move: float = HIGH_MOVE):
-    return F.when(_move(open_price, close_price) > high_move, "High Impact").otherwise("Moderate Impact")
+def impact(open_price, close_price, high_move: float = HIGH_MOVE, moderate_move: float = MODERATE_MOVE):
+    """Impact tier of a move: High above ``high_move``, Moderate above ``moderate_move``, else Low.
+
+    With the default event threshold every event moves more than ``moderate_move``, so Low only
+    appears when events are detected with a lower ``min_move``.
+    """
+    move = _move(open_price, close_price)
+    return (
+        F.when(move > high_move, "High Impact").when(move > moderate_move, "Moderate Impact").otherwise("Low Impact")
+    )
 
 
 def significant_moves(prices: DataFrame, min_move: float = MIN_MOVE, high_move: float = HIGH_MOVE) -> DataFrame:

@@ -240,3 +240,26 @@ def test_monthly_volume_beside_unemployment(spark):
     jan, feb = got[dt.date(2020, 1, 1)], got[dt.date(2020, 2, 1)]
     assert (jan.total_volume, jan.ticker_days, jan.mean_unemployment_rate, jan.reporting_areas) == (10, 2, 5.0, 2)
     assert (feb.total_volume, feb.mean_unemployment_rate, feb.reporting_areas) == (5, None, 0)
+
+
+def test_lower_event_threshold_exposes_low_impact(price_case):
+    prices, _ = price_case
+    got = {
+        (r.event_name, str(r.event_date)): r.impact
+        for r in events.build_price_event_dim(prices, min_move=0.001).collect()
+    }
+    assert got[("AAA", "2020-01-06")] == "Low Impact"  # exactly 0.5%: below Moderate
+    assert got[("AAA", "2020-01-03")] == "Moderate Impact"
+
+
+def test_constraint_audit_on_built_tables(spark, small_dir):
+    from marketmart.plans.inputs import Inputs
+    from marketmart.plans.warehouse import build_constraint_audit, build_warehouse_tables
+
+    audit = build_constraint_audit(build_warehouse_tables(Inputs(spark, small_dir))).collect()
+    assert all(r.constraint_type != "primary_key" for r in audit)
+    assert all(r.violating_rows > 0 for r in audit)
+    assert {r.table_name for r in audit} <= {"exchange_dim", "economic_sector_dim", "location_dim", "risk_factor_dim",
+                                             "price_event_dim", "state_labor_dim", "company_unemployment_fact",
+                                             "sector_dim", "industry_dim", "time_dim", "company_dim",
+                                             "stock_performance_fact"}

@@ -45,3 +45,20 @@ def test_price_load_is_partitioned_and_repeatable(spark, small_dir, output_root)
     parts = os.listdir(os.path.join(runs[0], "prices"))
     assert any(p.startswith("trade_year=") for p in parts)
     assert os.path.isdir(os.path.join(runs[0], "price_quarantine"))
+
+
+def test_profiles_with_other_types_fail_instead_of_loading(spark, scratch):
+    from marketmart.sources import SchemaMismatchError, read_company_profiles
+    from tests import rows
+
+    good = rows.profiles(spark, [dict(symbol="AAA", market_cap=5)])
+    bad = good.withColumn("market_cap", good.market_cap.cast("string"))
+    missing = good.drop("current_price")
+    for name, df in (("bad", bad), ("missing", missing)):
+        path = os.path.join(scratch, name)
+        df.write.parquet(path)
+        with pytest.raises(SchemaMismatchError):
+            read_company_profiles(spark, path)
+    ok_path = os.path.join(scratch, "good")
+    good.write.parquet(ok_path)
+    assert read_company_profiles(spark, ok_path).count() == 1

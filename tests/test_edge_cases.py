@@ -263,3 +263,25 @@ def test_constraint_audit_on_built_tables(spark, small_dir):
                                              "price_event_dim", "state_labor_dim", "company_unemployment_fact",
                                              "sector_dim", "industry_dim", "time_dim", "company_dim",
                                              "stock_performance_fact"}
+
+
+def test_sector_leader_summary_orders_names_and_picks_regulator(spark):
+    companies = rows.profiles(
+        spark,
+        [
+            dict(symbol="TB", short_name="beta", sector="Technology", market_cap=200, ebitda=10),
+            dict(symbol="TA", short_name="alpha", sector="Technology", market_cap=300, ebitda=None),
+            dict(symbol="TC", short_name=None, sector="Technology", market_cap=100, ebitda=30),
+            dict(symbol="HX", short_name="hx", sector="Healthcare", market_cap=5, ebitda=1),
+            dict(symbol="EX", short_name="ex", sector="Energy", market_cap=None, ebitda=None),
+        ],
+    )
+    got = {r.sector_name: r for r in sectors.build_sector_leader_summary(sectors.build_sector_top_companies(companies)).collect()}
+    tech = got["Technology"]
+    assert tech.key_companies == "alpha, beta"
+    assert (tech.average_market_cap, tech.average_ebitda, tech.companies_in_sector) == (200.0, 20.0, 3)
+    assert tech.sector_code == "SC-Tec-TA"
+    assert tech.regulatory_body == "Federal Communications Commission (FCC)"
+    assert got["Healthcare"].regulatory_body == "Food and Drug Administration (FDA)"
+    assert got["Energy"].regulatory_body == "Generic Regulatory Body"
+    assert got["Energy"].average_market_cap is None

@@ -1,7 +1,6 @@
 """Table-maintenance operators: surrogate keys, insert and update semantics, slowly changing
 dimensions and constraint checks, each a pure function from old table(s) to a new one."""
 
-from marketmart.operators.joins import join_small
 from marketmart.operators.keys import assign_keys
 from marketmart.operators.maintenance import (
     add_columns,
@@ -26,7 +25,6 @@ __all__ = [
     "check_foreign_keys",
     "conform",
     "insert_missing",
-    "join_small",
     "scd1_apply",
     "scd2_apply_changes",
     "scd2_init",

@@ -33,7 +33,7 @@ vstats AS (
     SELECT symbol,
            CAST(round(CAST(avg(volume) AS DECIMAL(28,12)), 0) AS BIGINT) AS average_daily_volume,
            CAST(sum(CASE WHEN volume IS NOT NULL AND opening_price IS NOT NULL
-                         THEN CAST(volume AS DECIMAL(20,0)) * CAST(opening_price AS DECIMAL(18,6)) END) AS DOUBLE)
+                         THEN CAST(volume AS DOUBLE) * opening_price END) AS DOUBLE)
                / nullif(CAST(sum(volume) AS DOUBLE), 0) AS vwap
     FROM fact GROUP BY symbol
 )

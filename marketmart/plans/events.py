@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.functions import safe_divide
-from marketmart.operators import assign_keys, join_small
+from marketmart.operators import assign_keys
 from marketmart.plans.inputs import Inputs
 
 MIN_MOVE = 0.005  # |close - open| / open above this is an event
@@ -105,7 +105,7 @@ def build_risk_factor_dim(
     volatility = safe_divide(F.col("_sd"), F.col("_mean_close"))
     scored = stats.select("symbol", volatility.alias("volatility"))
     sectors = companies.select("symbol", F.col("sector").alias("related_sector"))
-    with_sector = join_small(scored, sectors, "symbol", "left")
+    with_sector = scored.join(sectors, "symbol", "left")
     level = (
         F.when(F.col("volatility") > high, "High").when(F.col("volatility") > moderate, "Moderate").otherwise("Low")
     )

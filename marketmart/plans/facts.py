@@ -21,7 +21,7 @@ from marketmart.functions import (
     title_case,
     weekday_sunday_zero,
 )
-from marketmart.operators import assign_keys, join_small, update_from
+from marketmart.operators import assign_keys, update_from
 from marketmart.sources import date_series
 from marketmart.plans.inputs import Inputs
 from marketmart.store import TableStore
@@ -77,7 +77,7 @@ def fact_rows(
     """
     names = companies.select("symbol", title_case(F.col("long_name")).alias("long_name"))
     dated = prices.filter(_in_calendar(F.col("trade_date"), start, end))
-    return join_small(dated, names, "symbol").select(
+    return dated.join(names, "symbol").select(
         "symbol",
         "long_name",
         F.col("trade_date").alias("date"),
@@ -105,15 +105,8 @@ def build_add_volume(fact: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def symbol_volume_stats(fact: DataFrame) -> DataFrame:
-    """Per ticker: mean volume (rounded) and whole-history VWAP of the opening price.
-
-    The weighted sum is exact (volume times the price fixed at six decimals), so the result does
-    not depend on the order rows are added in; only the final division is in doubles.
-    """
-    weighted = F.when(
-        F.col("volume").isNotNull() & F.col("opening_price").isNotNull(),
-        F.col("volume").cast("decimal(20,0)") * F.col("opening_price").cast("decimal(18,6)"),
-    )
+    """Per ticker: mean volume (rounded) and whole-history VWAP of the opening price."""
+    weighted = F.col("volume").cast("double") * F.col("opening_price")
     stats = fact.groupBy("symbol").agg(
         F.avg("volume").alias("_avg_volume"),
         F.sum(weighted).alias("_weighted"),
@@ -122,7 +115,7 @@ def symbol_volume_stats(fact: DataFrame) -> DataFrame:
     return stats.select(
         "symbol",
         round_half_up(F.col("_avg_volume"), 0, "long").alias("average_daily_volume"),
-        safe_divide(F.col("_weighted").cast("double"), F.col("_volume").cast("double")).alias("vwap"),
+        safe_divide(F.col("_weighted"), F.col("_volume").cast("double")).alias("vwap"),
     )
 
 
@@ -208,7 +201,7 @@ def build_dropped_price_rows(
 ) -> DataFrame:
     """Valid price rows the fact leaves out: unknown ticker, else outside the calendar."""
     known = companies.select("symbol", F.lit(True).alias("_known"))
-    joined = join_small(prices.select("symbol", "trade_date"), known, "symbol", "left")
+    joined = prices.select("symbol", "trade_date").join(known, "symbol", "left")
     reason = F.when(F.col("_known").isNull(), "unknown_symbol").when(
         ~_in_calendar(F.col("trade_date"), start, end), "outside_calendar"
     )

@@ -13,6 +13,7 @@ On a cluster without either setting the job fails rather than write to a machine
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -44,6 +45,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/marketmart/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder that every run of ``job`` over ``source`` shares, so that a run can resume."""
+    return f"{output_root(spark)}/marketmart/{job}/source-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 class TableStore:
     """Writes named tables below one run folder and reads them back.
 
@@ -82,6 +88,8 @@ class TableStore:
 
     def read(self, table: str, schema=None, partition_columns=(), columns=None) -> DataFrame:
         reader = self.spark.read.format(self.fmt)
+        if schema is not None and not partition_columns:
+            return reader.schema(schema).load(self.path(table))
         df = reader.load(self.path(table))
         if columns is None:
             columns = [c for c in df.columns if c not in partition_columns]
@@ -92,16 +100,13 @@ class TableStore:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and return a copy read from reliable storage.
+    """Compute ``df`` once and return a copy read from shared storage.
 
     Used where a plan would otherwise compute the same expensive input in several branches (a
     count and the rows it numbers, say): Spark does not share work between branches whose column
-    sets differ. The copy goes to the session's checkpoint folder; without one the plan is
-    returned unchanged and the branches recompute it.
+    sets differ. The copy is columnar, so each branch reads only the columns it needs.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        return df
-    return df.checkpoint(eager=True)
+    return TableStore.for_job(df.sparkSession, "intermediate").write(df, "rows")
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=(), fmt: str = "parquet") -> None:

@@ -1,8 +1,9 @@
 """Jobs of ``(spark, source_dir)`` that consume the raw price feed as a stream.
 
-Each run keeps its checkpoints and logs in a fresh folder under the session's output root and
-processes everything the feed holds (``availableNow``), in as many micro-batches as the source
-yields, before reading the maintained table.
+All runs of a job over the same source share one folder under the session's output root, which
+holds its checkpoints and logs. A run processes the files that arrived since the last one
+(``availableNow``), however that ended, and then reads the maintained table. One run per job and
+source may be active at a time.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmart.plans.inputs import Inputs
-from marketmart.store import new_run_dir
+from marketmart.store import lasting_dir
 from marketmart.streaming.price_feed import PriceFeedPipeline, read_feed_stream
 
 FEED_FILE = "stock_prices.parquet"
@@ -19,7 +20,7 @@ FEED_FILE = "stock_prices.parquet"
 def run_pipeline(spark: SparkSession, source_dir: str, job: str, outputs=()) -> PriceFeedPipeline:
     """Run the feed pipeline over the raw price table of ``source_dir``, keeping ``outputs``."""
     companies = Inputs(spark, source_dir).companies
-    pipeline = PriceFeedPipeline(spark, new_run_dir(spark, job), companies, outputs=outputs)
+    pipeline = PriceFeedPipeline(spark, lasting_dir(spark, job, source_dir), companies, outputs=outputs)
     pipeline.run_available(read_feed_stream(spark, source_dir, FEED_FILE))
     return pipeline
 

@@ -9,20 +9,16 @@ One streaming query reads the feed once, in arrival order, in any number of micr
 * **Outputs.** In update mode every micro-batch yields the new current record of each ticker-day
   it touched. ``foreachBatch`` appends those to logs under ``root``; each reader reduces a log to
   its final table. A batch replayed after a crash appends identical rows again, and each reader
-  is immune to that: latest-wins reductions ignore copies, and the VWAP deltas are keyed by
-  batch id.
+  is immune to that, as latest-wins reductions ignore copies.
   - ``current_prices/``: the current records, partitioned by trade month; latest
-    ``ingested_at`` per key wins. A batch reads back only the months it touched.
+    ``ingested_at`` per key wins. A batch reads back only the months it touched. Each ticker's
+    VWAP is aggregated from it when it is read, so nothing is ever subtracted.
   - ``events/``: per touched key, its event (or a marker that it has none); latest wins.
-  - ``vwap_deltas/``: per batch and ticker, the exact change of the VWAP sums: the new records'
-    contributions minus those of the records they replace (read from ``current_prices/`` as of
-    the previous batches). Summed, they give the whole-history VWAP without re-reading history.
   - ``monthly_volume/``: months touched by a batch are re-aggregated from the current prices of
     those months only (one partition each); the latest aggregate per month wins. Late records of
     any age count.
-  - ``fact/``: rows of the stock performance fact; a key keeps the id of its first batch. Its
-    mean volume and VWAP come from the same per-ticker deltas (which also count non-NULL
-    volumes), so they are refreshed without re-reading the fact.
+  - ``fact/``: rows of the stock performance fact; a key keeps the id of its first batch. Mean
+    volume and VWAP are aggregated when it is read.
 * **Quarantine.** A second query appends records with an unparseable trade date to a Parquet
   file sink, whose commit log makes it exactly-once.
 
@@ -35,12 +31,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketmart import sources
-from marketmart.functions import round_half_up, title_case
+from marketmart.functions import title_case
 from marketmart.operators import assign_keys
 from marketmart.plans import events as event_plans
 from marketmart.plans import facts as fact_plans
@@ -169,8 +166,6 @@ class PriceFeedPipeline:
             if "events" in self.outputs:
                 self._append_events(current)
             new_facts = self._fact_rows(current)
-            if self.outputs & {"vwap", "fact"}:
-                self._append_vwap_deltas(new_facts, batch_id)
             if "monthly_volume" in self.outputs:
                 self._append_months(new_facts, batch_id)
             if "fact" in self.outputs:
@@ -188,13 +183,15 @@ class PriceFeedPipeline:
         try:
             self.spark.read.parquet(self._path(name)).schema
             return True
-        except Exception:
-            return False
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
+            raise
 
     def _fact_rows(self, current: DataFrame) -> DataFrame:
         names = self.companies.select("symbol", title_case(F.col("long_name")).alias("long_name"))
         rows = current.filter(F.col("trade_date").between(F.lit(self.start).cast("date"), F.lit(self.end).cast("date")))
-        return rows.join(F.broadcast(names), "symbol")
+        return rows.join(names, "symbol")
 
     def _append_events(self, current: DataFrame) -> None:
         moves = event_plans.significant_moves(current)
@@ -203,20 +200,6 @@ class PriceFeedPipeline:
         ).join(moves.withColumn("is_event", F.lit(True)), ["event_name", "event_date"], "left")
         self._append(flagged.withColumn("is_event", F.coalesce("is_event", F.lit(False))), "events")
 
-    @staticmethod
-    def _contribution(df: DataFrame) -> DataFrame:
-        weighted = F.when(
-            F.col("volume").isNotNull() & F.col("open").isNotNull(),
-            F.col("volume").cast("decimal(20,0)") * F.col("open").cast("decimal(18,6)"),
-        )
-        return df.select(
-            "symbol",
-            *_KEY[1:],
-            F.coalesce(weighted, F.lit(0).cast("decimal(38,6)")).cast("decimal(38,6)").alias("w"),
-            F.coalesce(F.col("volume"), F.lit(0)).cast("decimal(38,0)").alias("v"),
-            F.col("volume").isNotNull().cast("long").alias("c"),
-        )
-
     @staticmethod
     def _months(df: DataFrame, date_column: str) -> list[int]:
         """Distinct ``yyyymm`` months of a batch: at most one value per calendar month."""
@@ -227,39 +210,6 @@ class PriceFeedPipeline:
         """The current-price log restricted to the given trade months (pruned to those folders)."""
         return self.spark.read.parquet(self._path("current_prices")).filter(F.col("trade_month").isin(months))
 
-    def _previous_current(self, keys: DataFrame, batch_id: int) -> DataFrame | None:
-        """The current records, as of the batches before ``batch_id``, of the given keys."""
-        if not self._exists("current_prices"):
-            return None
-        log = self._price_log(self._months(keys, "trade_date")).filter(F.col("batch_id") < batch_id)
-        log = log.join(keys, _KEY, "left_semi")
-        return _latest_by_key(log.drop("trade_month", "batch_id"), _KEY, "ingested_at")
-
-    def _append_vwap_deltas(self, new_facts: DataFrame, batch_id: int) -> None:
-        keys = new_facts.select(*_KEY)
-        new = self._contribution(new_facts).withColumn("n", F.lit(1))
-        old = self._previous_current(keys, batch_id)
-        parts = new
-        if old is not None:
-            # Only keys that were already in the fact have a contribution to retract.
-            old_facts = old.join(keys, _KEY, "left_semi")
-            retract = self._contribution(old_facts).select(
-                "symbol",
-                "trade_date",
-                (-F.col("w")).alias("w"),
-                (-F.col("v")).alias("v"),
-                (-F.col("c")).alias("c"),
-                F.lit(-1).alias("n"),
-            )
-            parts = new.unionByName(retract)
-        deltas = parts.groupBy("symbol").agg(
-            F.sum("w").alias("dw"),
-            F.sum("v").alias("dv"),
-            F.sum("n").cast("long").alias("dn"),
-            F.sum("c").cast("long").alias("dc"),
-        )
-        self._append(deltas.withColumn("batch_id", F.lit(batch_id).cast("long")), "vwap_deltas")
-
     def _append_months(self, new_facts: DataFrame, batch_id: int) -> None:
         months = new_facts.select(F.trunc("trade_date", "month").alias("month_start")).distinct()
         log = self._price_log(self._months(months, "month_start")).filter(F.col("batch_id") <= batch_id)
@@ -363,6 +313,8 @@ class PriceFeedPipeline:
 
         Starts from the newest compacted snapshot, when there is one, and adds later log entries.
         """
+        if not self._exists("current_prices"):
+            return self.spark.createDataFrame([], CURRENT_PRICES)
         return self._reduced("current_prices").select(*CURRENT_PRICES.fieldNames())
 
     def quarantine(self) -> DataFrame:
@@ -372,24 +324,19 @@ class PriceFeedPipeline:
 
     def events(self) -> DataFrame:
         """Events of the current records, numbered by ticker and date."""
+        if not self._exists("events"):
+            return event_plans.build_price_event_dim(self.current_prices())
         latest = self._reduced("events").filter("is_event")
         return assign_keys(latest, "event_id", ["event_name", "event_date"]).select(*event_plans.EVENT_COLUMNS)
 
-    def _symbol_totals(self) -> DataFrame:
-        """Per ticker in the fact: the summed deltas (a replayed batch counts once)."""
-        deltas = self.spark.read.parquet(self._path("vwap_deltas")).dropDuplicates(["batch_id", "symbol"])
-        totals = deltas.groupBy("symbol").agg(
-            F.sum("dw").alias("w"), F.sum("dv").alias("v"), F.sum("dn").alias("n"), F.sum("dc").alias("c")
-        )
-        return totals.filter(F.col("n") > 0)
-
     def vwap(self) -> DataFrame:
-        """Whole-history VWAP per ticker in the fact, summed from the exact deltas."""
-        return self._symbol_totals().select(
-            "symbol", F.try_divide(F.col("w").cast("double"), F.col("v").cast("double")).alias("vwap")
-        )
+        """Whole-history VWAP per ticker in the fact, from the current prices."""
+        rows = self._fact_rows(self.current_prices()).withColumnRenamed("open", "opening_price")
+        return fact_plans.build_vwap_by_symbol(rows)
 
     def monthly_volume(self) -> DataFrame:
+        if not self._exists("monthly_volume"):
+            return self.spark.createDataFrame([], "month_start date, total_volume long, max_volume long")
         log = self.spark.read.parquet(self._path("monthly_volume"))
         latest = _latest_by_key(log, ["month_start"], "batch_id")
         return latest.select(
@@ -403,14 +350,8 @@ class PriceFeedPipeline:
 
         Each ticker-day takes its latest values and keeps the id it was first written with.
         """
+        if not self._exists("fact"):
+            prices = self.current_prices()
+            return fact_plans.build_price_fact(fact_plans.build_stock_performance_fact(prices, self.companies))
         rows = self._reduced("fact").select(*fact_plans.FACT_COLUMNS)
-        # The whole-history figures come from the per-ticker deltas (one row per ticker and batch),
-        # so refreshing them never re-reads the fact.
-        totals = self._symbol_totals().select(
-            "symbol",
-            round_half_up(F.try_divide(F.col("v").cast("double"), F.col("c").cast("double")), 0, "long").alias(
-                "average_daily_volume"
-            ),
-            F.try_divide(F.col("w").cast("double"), F.col("v").cast("double")).alias("vwap"),
-        )
-        return rows.join(totals, "symbol", "left").select(*fact_plans.FULL_FACT_COLUMNS)
+        return fact_plans.build_price_fact(rows)

@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
@@ -15,8 +16,11 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Read when a session starts; the cluster's own setting, if there is one, stays.
+    folder = SparkConf().get("spark.checkpoint.dir") or tempfile.mkdtemp(prefix="marketmart-tests-")
     session = (
         SparkSession.builder.master("local[4]")
+        .config("spark.checkpoint.dir", folder)
         .appName("marketmart-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
@@ -25,8 +29,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="marketmart-tests-"))
     yield session
 
 

@@ -4,6 +4,7 @@ The arrival files are made up for the test: the feed table is split by ``ingeste
 consecutive files, as a landing folder would receive it.
 """
 
+import datetime as dt
 import os
 import shutil
 
@@ -12,7 +13,8 @@ from pyspark.sql.window import Window
 
 from marketmart.plans import events, facts
 from marketmart.plans.inputs import Inputs
-from marketmart.streaming import PriceFeedPipeline, read_feed_stream
+from marketmart.sources.schemas import STOCK_PRICES
+from marketmart.streaming import PriceFeedPipeline, jobs, read_feed_stream
 from tests.compare import diff_rows
 
 PIECES = 6
@@ -87,3 +89,39 @@ def test_replayed_batch_changes_nothing(spark, small_dir, scratch):
     pipeline.process_batch(late, 1)  # the same batch again, as after a crash before its commit
     for name, rows_before in before.items():
         assert not diff_rows(_rows(getattr(pipeline, name)()), rows_before), name
+
+
+def _feed_row(symbol, day, price, volume, arrived):
+    moment = dt.datetime(2024, 1, arrived)
+    return (symbol, day, price, price, price, price, price, volume, moment, "made-up-file")
+
+
+def _write_feed(spark, folder, name, rows):
+    frame = spark.createDataFrame(rows, STOCK_PRICES).coalesce(1)
+    frame.write.parquet(os.path.join(folder, f"{name}-parts"))
+    part = next(n for n in os.listdir(os.path.join(folder, f"{name}-parts")) if n.endswith(".parquet"))
+    shutil.move(os.path.join(folder, f"{name}-parts", part), os.path.join(folder, f"{name}.parquet"))
+
+
+def test_vwap_keeps_tiny_and_huge_prices_through_corrections(spark, small_dir, scratch):
+    """Made-up prices: one far below a millionth, one above a trillion that a later file corrects."""
+    companies = Inputs(spark, small_dir).companies
+    a, b = [r.symbol for r in companies.select("symbol").orderBy("symbol").limit(2).collect()]
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    pipeline = PriceFeedPipeline(spark, os.path.join(scratch, "vwap"), companies, outputs=["vwap"])
+    assert pipeline.vwap().count() == 0
+    _write_feed(spark, landing, "one", [_feed_row(a, "2020-01-02", 0.0000004, 10, 1), _feed_row(b, "2020-01-02", 2e12, 10, 1)])
+    pipeline.run_available(read_feed_stream(spark, landing, "*.parquet"))
+    assert {r.symbol: r.vwap for r in pipeline.vwap().collect()} == {a: 0.0000004, b: 2e12}
+    _write_feed(spark, landing, "two", [_feed_row(b, "2020-01-02", 3.0, 10, 2), _feed_row(b, "2020-01-03", 6.0, 20, 2)])
+    pipeline.run_available(read_feed_stream(spark, landing, "*.parquet"))
+    assert {r.symbol: r.vwap for r in pipeline.vwap().collect()} == {a: 0.0000004, b: 5.0}
+
+
+def test_second_run_of_a_job_processes_nothing_again(spark, small_dir):
+    first = jobs.run_pipeline(spark, small_dir, "resume_test")
+    batches = spark.read.parquet(f"{first.root}/current_prices").count()
+    again = jobs.run_pipeline(spark, small_dir, "resume_test")
+    assert again.root == first.root
+    assert spark.read.parquet(f"{again.root}/current_prices").count() == batches

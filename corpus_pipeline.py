@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-Each stage takes (spark, docs, folder) and returns a DataFrame, which is written and read again as
+Each stage takes (spark, docs, sf_dir) and returns a DataFrame, which is written and read again as
 the next stage's docs. All but the last return the columns of the documents table.
 """
 
@@ -13,30 +13,30 @@ from marketmart.llm.common import stored, table
 from marketmart.llm.queries import toxicity_model, vocabulary
 
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below one half."""
-    return toxicity.keep_ordinary(docs, toxicity_model(spark, docs, folder))
+    return toxicity.keep_ordinary(docs, toxicity_model(spark, docs, sf_dir))
 
 
-def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that many sources share."""
     return line_dedup.remove_shared_lines(docs)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
     return simhash.keep_one_of_each(docs, shingle_words=3, bits=2)
 
 
-def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return decontamination.without_leaks(docs, table(spark, folder, "benchmark"))
+    return decontamination.without_leaks(docs, table(spark, sf_dir, "benchmark"))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces with the sequence and offset they are packed at."""
     pieces = packing.token_pieces(docs, vocabulary("byte_bpe_50k.json"))
-    return packing.pack(stored(pieces.drop("ids"), "pieces"))
+    return packing.pack(stored(pieces, "pieces"))
 
 
 STAGES = [
@@ -48,9 +48,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of ``folder``."""
-    docs = table(spark, folder, "documents")
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents of ``sf_dir``."""
+    docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), f"corpus_{name.replace(' ', '_')}")
+        docs = stored(stage(spark, docs, sf_dir), f"corpus_{name.replace(' ', '_')}")
     return docs

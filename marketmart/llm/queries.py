@@ -16,68 +16,68 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def line_deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
+def line_deduplicated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents without boilerplate lines that many sources share."""
-    return line_dedup.remove_shared_lines(table(spark, folder, "documents"))
+    return line_dedup.remove_shared_lines(table(spark, source_dir, "documents"))
 
 
-def rendered_conversations(spark: SparkSession, folder: str) -> DataFrame:
+def rendered_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Complete conversations as training text, without logged snapshots of them."""
-    return chat.render(chat.collapse_snapshots(table(spark, folder, "conversations")))
+    return chat.render(chat.collapse_snapshots(table(spark, source_dir, "conversations")))
 
 
-def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Benchmark items found in documents, one row per document and item."""
-    return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return decontamination.find_leaks(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
 
 
-def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents tokenized and packed into sequences of at most 1024 tokens."""
-    pieces = packing.token_pieces(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"))
-    return packing.pack(stored(pieces.drop("ids"), "pieces"))
+    pieces = packing.token_pieces(table(spark, source_dir, "documents"), vocabulary("byte_bpe_50k.json"))
+    return packing.pack(stored(pieces, "pieces"))
 
 
-def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+def quality_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's importance for text like that labelled good, and whether it is in the sample."""
-    good = table(spark, folder, "labels").filter((F.col("quality") == 1) & ~held_out(F.col("doc_id")))
-    return quality.resample(table(spark, folder, "documents"), good)
+    good = table(spark, source_dir, "labels").filter((F.col("quality") == 1) & ~held_out(F.col("doc_id")))
+    return quality.resample(table(spark, source_dir, "documents"), good)
 
 
-def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and group of near-duplicates."""
-    found = simhash.near_duplicate_groups(table(spark, folder, "documents"), shingle_words=3, bits=2)
+    found = simhash.near_duplicate_groups(table(spark, source_dir, "documents"), shingle_words=3, bits=2)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def documents_with_secrets(spark: SparkSession, folder: str) -> DataFrame:
+def documents_with_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Secrets found in every document, by kind and place."""
-    found = secrets.find_secrets(table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"))
+    found = secrets.find_secrets(table(spark, source_dir, "documents"), vocabulary("word_bpe_49k.json"))
     columns = ("doc_id", "n_assign", "n_access", "n_hex", F.sha2("pattern_spans", 256).alias("base_sha256"), "spans", "n_guess", "guess_cost")
     return found.select(*columns)
 
 
-def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's language, predicted from its text."""
-    documents = table(spark, folder, "documents")
+    documents = table(spark, source_dir, "documents")
     model = language.fit_languages(documents, ~held_out(F.col("doc_id")), vocabulary("piece_bpe_32k.model"))
     found = language.identify_language(documents, model)
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
 
 
-def toxicity_model(spark: SparkSession, documents: DataFrame, folder: str) -> toxicity.ToxicityModel:
+def toxicity_model(spark: SparkSession, documents: DataFrame, source_dir: str) -> toxicity.ToxicityModel:
     """A model learned from the labelled rows of ``documents`` that aren't held out."""
-    return toxicity.fit_toxicity(documents, table(spark, folder, "labels"), ~held_out(F.col("doc_id")))
+    return toxicity.fit_toxicity(documents, table(spark, source_dir, "labels"), ~held_out(F.col("doc_id")))
 
 
-def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's toxicity score and class."""
-    documents = table(spark, folder, "documents")
-    found = toxicity.score_toxicity(documents, toxicity_model(spark, documents, folder))
+    documents = table(spark, source_dir, "documents")
+    found = toxicity.score_toxicity(documents, toxicity_model(spark, documents, source_dir))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted, "toxic_windows", "words")
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's signature set beside that of an edited form and of the next document."""
-    found = spotsigs.compare_with_next(table(spark, folder, "documents"))
+    found = spotsigs.compare_with_next(table(spark, source_dir, "documents"))
     return found.withColumn("edited_text", F.sha2("edited_text", 256)).withColumnRenamed("edited_text", "edited_sha256")

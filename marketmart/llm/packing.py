@@ -10,6 +10,7 @@ islands: the combinations of lengths that filled bins best.
 from __future__ import annotations
 
 import math
+import os
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -17,16 +18,39 @@ from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketmart.llm.common import Columns, map_rows, stored
 
+#: How a byte-level tokenizer splits text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 Bins = list[list[int]]
 #: Islands hold about so many pieces, and pass on so many elite combinations.
 ISLAND = 4096
 ELITE = 256
+#: Words whose ids a task remembers before it starts afresh.
+CACHED_WORDS = 250_000
+
+
+def _ranked(model: Tokenizer) -> tiktoken.Encoding:
+    """The same byte-level vocabulary for tiktoken, which encodes new words several times faster.
+
+    In the tokenizer's file, printable Latin-1 bytes stand for themselves and the others for the
+    characters from 256 on; a piece's id is its rank.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    byte_of = {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+    pieces = model.get_vocab(with_added_tokens=False)
+    ranks = {bytes(byte_of[c] for c in piece): number for piece, number in pieces.items() if set(piece) <= byte_of.keys()}
+    special = {token.content for token in model.get_added_tokens_decoder().values()}
+    for token in special:
+        ranks.pop(token.encode(), None)
+    return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def encoder(tokenizer: str):
@@ -36,9 +60,21 @@ def encoder(tokenizer: str):
     it, so each word is encoded once and remembered. Texts with other white space than single
     spaces and line ends, or with a special token's beginning, are encoded whole.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
     model = Tokenizer.from_file(tokenizer)
     special = [token.content for token in model.get_added_tokens_decoder().values()]
-    known: dict[str, bytes] = {}
+    ranked = _ranked(model)
+    line_end = model.encode("\n", add_special_tokens=False).ids[0]
+    first = {"\n": np.array([line_end], dtype="<u4").tobytes(), "": b""}
+    known = dict(first)
+
+    def learn(words: list[str]) -> None:
+        """Encode many words in one text, a line for each, and cut its ids at the line ends."""
+        for start in range(0, len(words), 2000):
+            part = words[start : start + 2000]
+            ids = np.array(ranked.encode_ordinary("\n".join([*part, "x"])), dtype="<u4")
+            cuts, data = (4 * np.flatnonzero(ids == line_end)).tolist(), ids.tobytes()
+            known.update(zip(part, (data[a:b] for a, b in zip([0, *(cut + 4 for cut in cuts)], cuts))))
 
     def encode(texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in model.encode_batch_fast(texts, add_special_tokens=False)]
@@ -52,11 +88,11 @@ def encoder(tokenizer: str):
                 words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
                 if "\0" not in text and _plain(text):
                     parts[i] = words
-        new = list({word for words in parts.values() for word in words}.difference(known))
-        if len(known) + len(new) > 400_000:
+        needed = {word for words in parts.values() for word in words}
+        if len(known) > CACHED_WORDS:
             known.clear()
-            new = list({word for words in parts.values() for word in words})
-        known.update(zip(new, encode(new)))
+            known.update(first)
+        learn(list(needed.difference(known)))
         for i, words in parts.items():
             out[i] = b"".join([known[word] for word in words])
         whole = [i for i, ids in enumerate(out) if ids is None]
@@ -72,12 +108,12 @@ def _plain(text: str) -> bool:
     return " ".join(text.split()) == text.replace("\n", " ")
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
-    """Pieces of at most ``capacity`` ids: doc_id, piece, start, length, ids_crc32 and ids.
+def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2, with_ids: bool = False) -> DataFrame:
+    """Pieces of at most ``capacity`` ids: doc_id, piece, start, length and ids_crc32.
 
     A document is its text's ids and then ``end_id``; NULL texts are empty. Only documents longer
-    than ``capacity`` are cut, so that all pieces but the first are full. ``ids`` holds the ids as
-    little-endian unsigned 32-bit integers, of which ids_crc32 is the checksum.
+    than ``capacity`` are cut, so that all pieces but the first are full. ids_crc32 is the checksum
+    of the ids as little-endian unsigned 32-bit integers, which the column ids holds if asked for.
     """
 
     def make():
@@ -91,13 +127,13 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 1024, end
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     part = ids[4 * a : 4 * b]
-                    out.append((doc_id, piece, a, b - a, zlib.crc32(part), part))
-            names = ("doc_id", "piece", "start", "length", "ids_crc32", "ids")
+                    out.append((doc_id, piece, a, b - a, zlib.crc32(part), part if with_ids else None))
             return {name: [x[i] for x in out] for i, name in enumerate(names)}
 
         return apply
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 6 if with_ids else 5]
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
     return map_rows(documents.select("doc_id", "text"), make, schema)
 
 
@@ -181,8 +217,9 @@ def pack(pieces: DataFrame, capacity: int = 1024, island: int = ISLAND, filled:
     """``pieces`` (doc_id, piece, start, length, ids_crc32; from storage) with sequence_id and offset.
 
     Each sequence holds at most ``capacity`` ids, without gaps from offset 0. Full pieces are
-    sequences of their own. Bins that are at least ``filled`` are final on each island; the rest
-    is packed again on fewer islands until one is left. Repeated rows are packed as often as they
+    sequences of their own. On each island, the emptiest bins that are filled to less than
+    ``filled``, a quarter of all at most, are opened and packed again on fewer islands, until one
+    island is left. Repeated rows are packed as often as they
     occur.
     """
     columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
@@ -219,9 +256,10 @@ def _evolved(left: DataFrame, islands: int, capacity: int, elite: list, round_nu
         order, sequence, offset, final = [], [], [], []
         # Sequence numbers of full pieces stay below 2**62.
         first = (1 << 62) + (round_number << 54) + (int(key[0]) << 20)
-        for number, one in enumerate(evolve(lengths, capacity, elite, int(key[0]))):
+        bins = sorted(evolve(lengths, capacity, elite, int(key[0])), key=lambda one: sum(lengths[i] for i in one))
+        for number, one in enumerate(bins):
             at = 0
-            done = sum(lengths[i] for i in one) >= filled * capacity
+            done = number >= len(bins) // 4 or sum(lengths[i] for i in one) >= filled * capacity
             for i in one:
                 order.append(i)
                 sequence.append(first + number)

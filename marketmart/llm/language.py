@@ -144,7 +144,8 @@ def fit_languages(documents: DataFrame, learn: Column, vocabulary: str, document
     """
     labelled = documents.select("doc_id", "lang", "text").filter(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
     share = labelled.groupBy("lang").agg((documents_per_language / F.count("*")).alias("share"))
-    sample = labelled.join(share, "lang").filter(unit_hash(F.col("doc_id")) < F.col("share")).select("lang", "text")
+    # A row per language, as many as the model has columns.
+    sample = labelled.join(F.broadcast(share), "lang").filter(unit_hash(F.col("doc_id")) < F.col("share")).select("lang", "text")
 
     def count():
         pieces = sentencepiece.SentencePieceProcessor(model_file=vocabulary)

@@ -137,7 +137,7 @@ def test_secrets_keep_patterns_and_add_costly_values(spark):
     found = by_id(secrets.find_secrets(frame(spark, texts), vocabulary))
     assert found[0].pattern_spans == "assign:2:16"
     assert found[1].pattern_spans == "access:0:20" and found[2].pattern_spans == "hex:0:24"
-    assert found[3].spans == "guess:7:20" and found[3].n_assign == 0
+    assert found[3].spans == "guess:7:19" and found[3].n_assign == 0
     assert found[4].n_assign == 1 and found[4].n_guess == 0 and found[5].spans == ""
 
 

@@ -16,6 +16,8 @@ from marketmart.llm.common import stored
 REGISTERS = 10
 #: Estimates within this share of the threshold, over four standard errors, are counted exactly.
 BAND = 0.15
+#: A line that very many documents hold is counted in so many parts, whose sketches are merged.
+PARTS = 32
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -30,13 +32,17 @@ def shared_lines(lines: DataFrame, min_sites: int = 10) -> DataFrame:
 
     Sites that are NULL don't count. The estimate stands for lines far above the threshold.
     """
+    sited = lines.filter("line_hash IS NOT NULL AND source IS NOT NULL")
     # A line can't be on more sites than it has rows, so most lines need no sketch.
-    frequent = lines.filter("line_hash IS NOT NULL AND source IS NOT NULL").groupBy("line_hash").agg(F.count("*").alias("n"))
-    several = lines.join(frequent.filter(F.col("n") >= min_sites).select("line_hash"), "line_hash", "left_semi").filter("source IS NOT NULL")
-    sketches = several.groupBy("line_hash").agg(F.hll_sketch_agg("source", F.lit(REGISTERS)).alias("sketch"))
+    frequent = sited.groupBy("line_hash").agg(F.count("*").alias("n")).filter(F.col("n") >= min_sites)
+    parts = frequent.select("line_hash", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")
+    several = sited.withColumn("part", part).join(parts, ["line_hash", "part"], "left_semi")
+    partial = several.groupBy("line_hash", "part").agg(F.hll_sketch_agg("source", F.lit(REGISTERS)).alias("sketch"))
+    sketches = partial.groupBy("line_hash").agg(F.hll_union_agg("sketch").alias("sketch"))
     estimates = stored(sketches.select("line_hash", F.hll_sketch_estimate("sketch").alias("sites")), "line_sites")
     near = estimates.filter(F.col("sites").between(min_sites * (1 - BAND) - 1, min_sites * (1 + BAND) + 1)).select("line_hash")
-    pairs = several.join(near, "line_hash", "left_semi").select("line_hash", "source").distinct()
+    pairs = sited.select("line_hash", "source").distinct().join(near, "line_hash", "left_semi")
     exact = pairs.groupBy("line_hash").agg(F.count("*").alias("sites")).filter(F.col("sites") >= min_sites)
     return estimates.filter(F.col("sites") > min_sites * (1 + BAND) + 1).union(exact)
 

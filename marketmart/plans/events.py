@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketmart.functions import safe_divide
 from marketmart.operators import assign_keys
 from marketmart.plans.inputs import Inputs
+from marketmart.store import materialize
 
 MIN_MOVE = 0.005  # |close - open| / open above this is an event
 MODERATE_MOVE = 0.005  # above this an event is Moderate Impact (below, with a lower MIN_MOVE, Low)
@@ -121,16 +122,14 @@ def build_risk_factor_dim(
     return assign_keys(rows, "risk_id", ["symbol"]).select(*RISK_COLUMNS)
 
 
-def build_refresh_risk_sectors(risk: DataFrame, prices: DataFrame, company_sectors: DataFrame) -> DataFrame:
-    """Set ``related_sector`` on Volatility rows whose ticker has prices and a company.
+def build_refresh_risk_sectors(risk: DataFrame, company_sectors: DataFrame) -> DataFrame:
+    """Set ``related_sector`` on Volatility rows whose ticker has a company.
+
+    Risk rows are made from prices, so every ticker among them has some.
 
     ``company_sectors`` holds ``symbol, sector`` after attribute changes; a NULL sector overwrites.
     """
-    traded = prices.select("symbol").distinct()
-    fresh = company_sectors.select("symbol", F.col("sector").alias("_sector"), F.lit(True).alias("_hit")).join(
-        traded, "symbol", "left_semi"
-    )
-    # Both sides are ticker-grain aggregates of the price feed; adaptive execution sizes the join.
+    fresh = company_sectors.select("symbol", F.col("sector").alias("_sector"), F.lit(True).alias("_hit"))
     joined = risk.join(fresh, "symbol", "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False)) & (F.col("risk_type") == RISK_TYPE)
     return joined.withColumn("related_sector", F.when(hit, F.col("_sector")).otherwise(F.col("related_sector"))).select(
@@ -181,13 +180,13 @@ def refresh_risk_sectors(spark: SparkSession, source_dir: str) -> DataFrame:
     prices = inputs.prices_with("open", "close")
     risk = build_risk_factor_dim(prices, inputs.companies)
     companies_now = build_company_scd1(build_company_dim(inputs.companies), inputs.updates)
-    return build_refresh_risk_sectors(risk, prices, companies_now.select("symbol", "sector"))
+    return build_refresh_risk_sectors(risk, companies_now.select("symbol", "sector"))
 
 
 def risk_price_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each risk row paired with every price row of its ticker."""
     inputs = Inputs(spark, source_dir)
-    prices = inputs.prices_with("open", "close", "volume")
+    prices = materialize(inputs.prices_with("open", "close", "volume"))  # both for the risk and for the rows
     return build_risk_price_rows(build_risk_factor_dim(prices, inputs.companies), prices)
 
 

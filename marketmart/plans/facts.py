@@ -24,7 +24,7 @@ from marketmart.functions import (
 from marketmart.operators import assign_keys, update_from
 from marketmart.sources import date_series
 from marketmart.plans.inputs import Inputs
-from marketmart.store import TableStore
+from marketmart.store import TableStore, materialize
 
 CALENDAR_START = "2000-01-01"
 CALENDAR_END = "2030-12-31"
@@ -73,7 +73,7 @@ def fact_rows(
     """Unnumbered fact rows: known tickers inside the calendar.
 
     The calendar is contiguous, so joining it equals a date-range filter, applied before the join.
-    The company side (one row per ticker) is broadcast behind a row-count check.
+    Spark broadcasts the company side, one row per ticker, if it is small enough.
     """
     names = companies.select("symbol", title_case(F.col("long_name")).alias("long_name"))
     dated = prices.filter(_in_calendar(F.col("trade_date"), start, end))
@@ -119,25 +119,26 @@ def symbol_volume_stats(fact: DataFrame) -> DataFrame:
     )
 
 
-def build_add_average_daily_volume(fact: DataFrame) -> DataFrame:
-    stats = symbol_volume_stats(fact).select("symbol", "average_daily_volume")
-    return fact.join(stats, "symbol", "left").select(*FACT_COLUMNS, "average_daily_volume")
-
-
 def build_vwap_by_symbol(fact: DataFrame) -> DataFrame:
     return symbol_volume_stats(fact).select("symbol", "vwap")
 
 
-def build_add_vwap(fact_with_adv: DataFrame) -> DataFrame:
-    stats = symbol_volume_stats(fact_with_adv).select("symbol", "vwap")
-    return fact_with_adv.join(stats, "symbol", "left").select(*FULL_FACT_COLUMNS)
-
-
 def build_price_fact(fact: DataFrame) -> DataFrame:
     """The fact with both whole-history figures from a single aggregation."""
     return fact.join(symbol_volume_stats(fact), "symbol", "left").select(*FULL_FACT_COLUMNS)
 
 
+def build_full_price_fact(prices: DataFrame, companies: DataFrame) -> DataFrame:
+    """The numbered fact with both whole-history figures.
+
+    The rows are computed and stored once. The figures are aggregated from them before they are
+    numbered, so the rows themselves are shuffled once, by date.
+    """
+    rows = materialize(fact_rows(prices, companies))
+    numbered = assign_keys(rows, "fact_id", ["date", "symbol"], materialize_input=False)
+    return numbered.join(symbol_volume_stats(rows), "symbol", "left").select(*FULL_FACT_COLUMNS)
+
+
 GRAINS = ("month", "quarter", "year")
 
 
@@ -170,6 +171,30 @@ def build_peak_trading_volume(fact: DataFrame, grains=GRAINS) -> DataFrame:
     )
 
 
+def build_sector_monthly_volume(fact: DataFrame, companies: DataFrame) -> DataFrame:
+    """Traded volume per sector and month, and each month's rank within its sector.
+
+    The fact is first summed by ticker and month, so the join sees no single days. Companies
+    without a sector form one group. Months without any known volume rank last.
+    """
+    month = F.trunc("date", "month").alias("month_start")
+    by_symbol = fact.groupBy("symbol", month).agg(F.sum("volume").alias("total_volume"))
+    by_sector = by_symbol.join(companies.select("symbol", "sector"), "symbol").groupBy("sector", "month_start")
+    rank = F.rank().over(Window.partitionBy("sector").orderBy(F.col("total_volume").desc_nulls_last()))
+    return by_sector.agg(F.sum("total_volume").alias("total_volume")).withColumn("volume_rank", rank)
+
+
+def build_symbol_daily_returns(prices: DataFrame) -> DataFrame:
+    """Return of every ticker-day on the latest earlier day that has a close.
+
+    ``prices`` has one row per ticker and day, so a ticker's window holds its trading days only.
+    The return is a fraction, and NULL if either close is unknown or the earlier one is 0.
+    """
+    earlier = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
+    closes = prices.select("symbol", "trade_date", "close", F.last("close", ignorenulls=True).over(earlier).alias("previous_close"))
+    return closes.withColumn("daily_return", safe_divide(F.col("close"), F.col("previous_close")) - 1)
+
+
 def build_price_volume_relationship(fact: DataFrame) -> DataFrame:
     """Per ticker: Pearson correlation of volume with signed and absolute percent change.
 
@@ -235,7 +260,7 @@ def add_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 def add_average_daily_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact with each ticker's mean daily volume."""
     inputs = Inputs(spark, source_dir)
-    return build_add_average_daily_volume(build_stock_performance_fact(_fact_prices(inputs), inputs.companies))
+    return build_full_price_fact(_fact_prices(inputs), inputs.companies).drop("vwap")
 
 
 def vwap_by_symbol(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -247,15 +272,14 @@ def vwap_by_symbol(spark: SparkSession, source_dir: str) -> DataFrame:
 def add_vwap(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact with mean daily volume and VWAP."""
     inputs = Inputs(spark, source_dir)
-    fact = build_add_average_daily_volume(build_stock_performance_fact(_fact_prices(inputs), inputs.companies))
-    return build_add_vwap(fact)
+    return build_full_price_fact(_fact_prices(inputs), inputs.companies)
 
 
 def price_fact_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the full stock performance fact, partitioned by year."""
     inputs = Inputs(spark, source_dir)
     store = TableStore.for_job(spark, "price_fact_build")
-    fact = build_price_fact(build_stock_performance_fact(_fact_prices(inputs), inputs.companies))
+    fact = build_full_price_fact(_fact_prices(inputs), inputs.companies)
     return store.write(fact, "stock_performance_fact", FACT_PARTITIONING)
 
 
@@ -265,6 +289,17 @@ def peak_trading_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_peak_trading_volume(fact_rows(_fact_prices(inputs), inputs.companies))
 
 
+def sector_monthly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Traded volume per sector and month, ranked within the sector."""
+    inputs = Inputs(spark, source_dir)
+    return build_sector_monthly_volume(fact_rows(inputs.prices_with("volume", "open", "close"), inputs.companies), inputs.companies)
+
+
+def symbol_daily_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Close-to-close return of every ticker-day."""
+    return build_symbol_daily_returns(Inputs(spark, source_dir).prices_with("close"))
+
+
 def price_volume_relationship(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-ticker correlation of volume with daily percent change."""
     inputs = Inputs(spark, source_dir)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart import sources
 from marketmart.plans.inputs import Inputs
-from marketmart.sources.schemas import PRICE_VALUE_COLUMNS
+from marketmart.sources.readers import check_each_file
+from marketmart.sources.schemas import COMPANY_PROFILES, PRICE_VALUE_COLUMNS
 from marketmart.store import TableStore
 
 PRICE_PARTITIONING = {"trade_year": "year(trade_date)"}
@@ -16,12 +19,12 @@ PRICE_PARTITIONING = {"trade_year": "year(trade_date)"}
 def build_price_feed_duplicates(raw_prices: DataFrame) -> DataFrame:
     """Ticker-days delivered more than once: counts, arrival span and whether values changed.
 
-    ``revised`` compares the smallest and largest value tuple of the ticker-day, NULL-safely
-    (Spark orders NULL and NaN as ordinary values, so equal tuples compare equal). Everything is a
+    A ticker-day is ``revised`` if any value column has two different values, or a value in some
+    records and NULL in others. Plain columns keep this a hash aggregate. Everything is a
     single aggregation on ``(symbol, trade_date)``; the distinct arrival count is planned as a
     second, smaller aggregation.
     """
-    values = F.struct(*PRICE_VALUE_COLUMNS, "volume")
+    values = (*PRICE_VALUE_COLUMNS, "volume")
     per_day = (
         sources.valid_price_records(raw_prices)
         .groupBy("symbol", "trade_date")
@@ -30,10 +33,15 @@ def build_price_feed_duplicates(raw_prices: DataFrame) -> DataFrame:
             F.count_distinct("ingested_at").alias("versions"),
             F.min("ingested_at").alias("first_ingested_at"),
             F.max("ingested_at").alias("last_ingested_at"),
-            F.min(values).alias("_low"),
-            F.max(values).alias("_high"),
+            *[F.min(c).alias(f"_low_{c}") for c in values],
+            *[F.max(c).alias(f"_high_{c}") for c in values],
+            *[F.count(c).alias(f"_known_{c}") for c in values],
         )
     )
+    differs = [
+        ~F.col(f"_low_{c}").eqNullSafe(F.col(f"_high_{c}")) | ((F.col(f"_known_{c}") > 0) & (F.col(f"_known_{c}") < F.col("raw_rows")))
+        for c in values
+    ]
     return per_day.filter(F.col("raw_rows") > 1).select(
         "symbol",
         "trade_date",
@@ -41,7 +49,7 @@ def build_price_feed_duplicates(raw_prices: DataFrame) -> DataFrame:
         F.col("versions").cast("long").alias("versions"),
         "first_ingested_at",
         "last_ingested_at",
-        (~F.col("_low").eqNullSafe(F.col("_high"))).alias("revised"),
+        reduce(Column.__or__, differs).alias("revised"),
     )
 
 
@@ -65,6 +73,7 @@ def build_labor_rejects(raw_labor: DataFrame) -> DataFrame:
 def load_company_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the profiles under the declared schema and store the canonical company table."""
     inputs = Inputs(spark, source_dir)
+    check_each_file(inputs.companies, COMPANY_PROFILES)
     return TableStore.for_job(spark, "load_company_profiles").write(inputs.companies, "companies")
 
 

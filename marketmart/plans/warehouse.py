@@ -6,6 +6,7 @@ result is computed once and a lost executor never forces a rebuild from the raw
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -32,6 +33,9 @@ WAREHOUSE_TABLES = [
     "company_unemployment_fact",
 ]
 
+#: Tables built from the price feed.
+PRICE_TABLES = {"price_event_dim", "risk_factor_dim", "stock_performance_fact"}
+
 # Declared constraints of the warehouse tables: primary key, unique columns, NOT NULL columns and
 # text lengths (VARCHAR limits).
 CONSTRAINTS = {
@@ -100,9 +104,11 @@ FOREIGN_KEYS = [
 
 
 def build_warehouse_tables(
-    inputs: Inputs, store: TableStore | None = None, parallelism: int = 4
+    inputs: Inputs, store: TableStore | None = None, parallelism: int = 4, tables: Sequence[str] = WAREHOUSE_TABLES
 ) -> dict[str, DataFrame]:
-    """All twelve warehouse tables, wired in dependency order.
+    """The warehouse tables, all twelve by default, wired in dependency order.
+
+    ``tables`` must include the warehouse tables that its members are built from.
 
     With a ``store`` every table is written when built and the stored copy feeds later steps.
     Tables of one dependency level do not depend on each other; their writes are submitted
@@ -118,8 +124,11 @@ def build_warehouse_tables(
         df = make()
         return store.write(df, name, partition_by) if store is not None else df
 
+    needed = {*tables, "current_prices"} if PRICE_TABLES.intersection(tables) else set(tables)
+
     def level(tasks) -> None:
-        if store is None or parallelism <= 1 or len(tasks) == 1:
+        tasks = [task for task in tasks if task[0] in needed]
+        if store is None or parallelism <= 1 or len(tasks) <= 1:
             for name, make, partition_by in tasks:
                 out[name] = keep(name, make, partition_by)
             return
@@ -143,7 +152,7 @@ def build_warehouse_tables(
             ("current_prices", lambda: inputs.prices, {"trade_year": "year(trade_date)"}),
         ]
     )
-    prices = out.pop("current_prices")
+    prices = out.pop("current_prices", None)
     level(
         [
             ("industry_dim", lambda: hierarchy.build_industry_dim(companies, out["sector_dim"]), None),
@@ -151,7 +160,7 @@ def build_warehouse_tables(
             ("risk_factor_dim", lambda: events.build_risk_factor_dim(prices, companies), None),
             (
                 "stock_performance_fact",
-                lambda: facts.build_price_fact(facts.build_stock_performance_fact(prices, companies)),
+                lambda: facts.build_full_price_fact(prices, companies),
                 facts.FACT_PARTITIONING,
             ),
         ]
@@ -170,7 +179,7 @@ def build_warehouse_tables(
         return labor.build_add_revenue_growth(fact, companies, company_keys)
 
     level([("company_unemployment_fact", unemployment_fact, None)])
-    return {name: out[name] for name in WAREHOUSE_TABLES}
+    return {name: out[name] for name in tables}
 
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -218,4 +227,5 @@ def warehouse_constraint_audit(spark: SparkSession, source_dir: str) -> DataFram
 def foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Warehouse rows whose foreign key points at no parent row."""
     store = TableStore.for_job(spark, "foreign_key_orphans")
-    return build_foreign_key_orphans(build_warehouse_tables(Inputs(spark, source_dir), store))
+    linked = ["sector_dim", "industry_dim", "location_dim", "company_dim", "company_unemployment_fact"]
+    return build_foreign_key_orphans(build_warehouse_tables(Inputs(spark, source_dir), store, tables=linked))

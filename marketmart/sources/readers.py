@@ -9,7 +9,10 @@ snapshots map-side before the shuffle and the busiest ticker spreads over its tr
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,10 +41,16 @@ def table_path(source_dir: str, table: str) -> str:
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read ``path`` under ``schema``, failing when the files declare other columns or types.
 
-    Only the file footers are consulted for the check. Nullability is not compared: every column
-    of the raw inputs may be NULL.
+    Only the file footers are consulted for the check, by tasks that share them out. A file with
+    other types or more columns fails it. Nullability is not compared: every column of the raw
+    inputs may be NULL. :func:`check_each_file` also finds files that lack a column.
     """
-    found = spark.read.format(fmt).load(path).schema
+    try:
+        found = spark.read.format(fmt).option("mergeSchema", True).load(path).schema
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaMismatchError(f"{path}: the files differ in the type of a column") from error
     want = [(f.name, f.dataType) for f in schema.fields]
     have = [(f.name, f.dataType) for f in found.fields]
     if have != want:
@@ -49,6 +58,16 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
     return spark.read.format(fmt).schema(schema).load(path)
 
 
+def check_each_file(df: DataFrame, schema: StructType, fmt: str = "parquet") -> None:
+    """Fail if any file behind ``df`` has other columns than ``schema``.
+
+    Looks at one file after another, several at a time, so it suits tables of up to some thousand
+    files.
+    """
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(lambda file: read_table(df.sparkSession, file, schema, fmt), df.inputFiles()))
+
+
 def read_company_profiles(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return read_table(spark, path, COMPANY_PROFILES, fmt)
 

@@ -74,12 +74,14 @@ class TableStore:
 
         ``partition_by`` maps a partition column name to the SQL expression computing it, e.g.
         ``{"year": "year(date)"}``. The partition column is stored as a folder level and left out
-        of the returned DataFrame.
+        of the returned DataFrame. Rows are dealt out by it first, so that a partition gets few
+        files; adaptive execution splits the large ones.
         """
         columns = df.columns
         writer_df = df
         if partition_by:
             writer_df = df.withColumns({name: F.expr(expr) for name, expr in partition_by.items()})
+            writer_df = writer_df.hint("rebalance", *partition_by)
         writer = writer_df.write.mode("errorifexists").format(self.fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)

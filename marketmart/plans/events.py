@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.functions import safe_divide
@@ -91,6 +91,16 @@ def build_price_event_dim(prices: DataFrame, min_move: float = MIN_MOVE, high_mo
     return assign_keys(events, "event_id", ["event_name", "event_date"]).select(*EVENT_COLUMNS)
 
 
+def move_volatility() -> Column:
+    """Aggregate: sample std-dev of ``close - open`` over the mean close."""
+    return safe_divide(F.stddev_samp(F.col("close") - F.col("open")), F.avg("close"))
+
+
+def risk_level(volatility: Column, high: float = HIGH_RISK, moderate: float = MODERATE_RISK) -> Column:
+    """High above ``high``, Moderate above ``moderate``, else Low, also where volatility is NULL."""
+    return F.when(volatility > high, "High").when(volatility > moderate, "Moderate").otherwise("Low")
+
+
 def build_risk_factor_dim(
     prices: DataFrame, companies: DataFrame, high: float = HIGH_RISK, moderate: float = MODERATE_RISK
 ) -> DataFrame:
@@ -99,22 +109,14 @@ def build_risk_factor_dim(
     One aggregation by symbol with map-side partial sums (the standard deviation and mean are
     mergeable), then a lookup of the sector in the company profiles.
     """
-    stats = prices.groupBy("symbol").agg(
-        F.stddev_samp(F.col("close") - F.col("open")).alias("_sd"),
-        F.avg("close").alias("_mean_close"),
-    )
-    volatility = safe_divide(F.col("_sd"), F.col("_mean_close"))
-    scored = stats.select("symbol", volatility.alias("volatility"))
+    scored = prices.groupBy("symbol").agg(move_volatility().alias("volatility"))
     sectors = companies.select("symbol", F.col("sector").alias("related_sector"))
     with_sector = scored.join(sectors, "symbol", "left")
-    level = (
-        F.when(F.col("volatility") > high, "High").when(F.col("volatility") > moderate, "Moderate").otherwise("Low")
-    )
     rows = with_sector.select(
         "symbol",
         F.lit(RISK_TYPE).alias("risk_type"),
         F.lit(RISK_DESCRIPTION).alias("risk_description"),
-        level.alias("risk_level"),
+        risk_level(F.col("volatility"), high, moderate).alias("risk_level"),
         "related_sector",
         F.lit(RISK_IMPACT).alias("impact_description"),
         "volatility",

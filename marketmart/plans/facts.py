@@ -184,17 +184,22 @@ def build_sector_monthly_volume(fact: DataFrame, companies: DataFrame) -> DataFr
     return by_sector.agg(F.sum("total_volume").alias("total_volume")).withColumn("volume_rank", rank)
 
 
-def build_symbol_daily_returns(prices: DataFrame) -> DataFrame:
-    """Return of every ticker-day on the latest earlier day that has a close.
+def with_daily_returns(prices: DataFrame) -> DataFrame:
+    """``prices`` plus previous_close and daily_return, on the latest earlier day that has a close.
 
     ``prices`` has one row per ticker and day, so a ticker's window holds its trading days only.
     The return is a fraction, and NULL if either close is unknown or the earlier one is 0.
     """
     earlier = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
-    closes = prices.select("symbol", "trade_date", "close", F.last("close", ignorenulls=True).over(earlier).alias("previous_close"))
+    closes = prices.withColumn("previous_close", F.last("close", ignorenulls=True).over(earlier))
     return closes.withColumn("daily_return", safe_divide(F.col("close"), F.col("previous_close")) - 1)
 
 
+def build_symbol_daily_returns(prices: DataFrame) -> DataFrame:
+    """Every ticker-day's close, the close before it, and the return between them."""
+    return with_daily_returns(prices).select("symbol", "trade_date", "close", "previous_close", "daily_return")
+
+
 def build_price_volume_relationship(fact: DataFrame) -> DataFrame:
     """Per ticker: Pearson correlation of volume with signed and absolute percent change.
 

@@ -51,3 +51,7 @@ class Inputs:
     @cached_property
     def updates(self) -> DataFrame:
         return sources.read_profile_updates(self.spark, self._path("profile_updates"), self.fmt)
+
+    @cached_property
+    def region_codes(self) -> DataFrame:
+        return sources.read_region_codes(self.spark, self._path("region_codes"), self.fmt)

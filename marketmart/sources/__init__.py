@@ -11,6 +11,7 @@ from marketmart.sources.readers import (
     read_company_profiles,
     read_labor_stats,
     read_profile_updates,
+    read_region_codes,
     read_stock_prices,
     read_table,
     table_path,
@@ -21,6 +22,7 @@ from marketmart.sources.schemas import (
     CURRENT_PRICES,
     LABOR_STATS,
     PROFILE_UPDATES,
+    REGION_CODES,
     STOCK_PRICES,
 )
 
@@ -29,6 +31,7 @@ __all__ = [
     "CURRENT_PRICES",
     "LABOR_STATS",
     "PROFILE_UPDATES",
+    "REGION_CODES",
     "STOCK_PRICES",
     "SchemaMismatchError",
     "clean_prices",
@@ -40,6 +43,7 @@ __all__ = [
     "read_company_profiles",
     "read_labor_stats",
     "read_profile_updates",
+    "read_region_codes",
     "read_stock_prices",
     "read_table",
     "table_path",

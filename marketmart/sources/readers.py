@@ -23,6 +23,7 @@ from marketmart.sources.schemas import (
     LABOR_STATS,
     PRICE_VALUE_COLUMNS,
     PROFILE_UPDATES,
+    REGION_CODES,
     STOCK_PRICES,
 )
 
@@ -84,6 +85,10 @@ def read_profile_updates(spark: SparkSession, path: str, fmt: str = "parquet") -
     return read_table(spark, path, PROFILE_UPDATES, fmt)
 
 
+def read_region_codes(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    return read_table(spark, path, REGION_CODES, fmt)
+
+
 def parse_iso_date(text: Column) -> Column:
     """Date written exactly ``yyyy-MM-dd``; any other layout, an impossible date or NULL gives NULL."""
     return F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))

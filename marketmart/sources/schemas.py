@@ -73,6 +73,11 @@ PROFILE_UPDATES = _schema(
     ("received_at", TimestampType()),
 )
 
+REGION_CODES = _schema(
+    ("region_code", StringType()),
+    ("state_fips", StringType()),
+)
+
 # The current price table: one row per symbol and trading day.
 CURRENT_PRICES = _schema(
     ("symbol", StringType()),

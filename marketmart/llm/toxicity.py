@@ -1,13 +1,14 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary text and one on what sets toxic text
-apart. A window of text is nearer to toxic text if it compresses to fewer bytes once the toxic
-dictionary stands beside the ordinary one. The number of such windows, the bytes saved and the
-text's length give a score, through thresholds calibrated on the labelled documents.
+Two zstandard dictionaries are trained, one on passages of ordinary documents and one on windows
+of toxic documents. A window of text is nearer to toxic text if it compresses to fewer bytes with
+the toxic dictionary. The number of such windows, the bytes saved and the text's length give a
+score, through weights calibrated on the labelled documents.
 
 Most words of a toxic document are ordinary, and groups of copies repeat their words. So the
-toxic dictionary is trained on the words that toxic documents use in many more different contexts
-than ordinary ones do.
+toxic dictionary is trained on the windows around marks: words that toxic documents use in many
+more different contexts than ordinary ones do. The ordinary side has the same windows with their
+marks blanked out, so that the ordinary words around a mark save nothing.
 """
 
 from __future__ import annotations
@@ -23,21 +24,29 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmart.llm.common import Columns, Remembered, map_rows, unit_hash
+from marketmart.llm.common import Columns, map_rows, unit_hash
 
 WORDS = re.compile(r"\w+")
 #: The shortest match that the compressor may use, in bytes.
 MATCH = 5
 #: Letters of a word's beginning that fill a match after the space before it.
 STEM = MATCH - 1
+#: Neighbours of a word on either side that belong to its window.
+REACH = 3
+#: At most so many windows of one document, spread over its text, train the toxic dictionary.
+WINDOWS_PER_DOCUMENT = 20
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries, and the weights of the score: constant, windows, bytes saved, words."""
+    """Dictionaries, and the weights of the score: constant, windows, bytes saved, words.
+
+    ``blanked`` is the toxic dictionary without its marks.
+    """
 
     ordinary: bytes
     toxic: bytes
+    blanked: bytes
     weights: tuple[float, float, float, float]
 
 
@@ -54,30 +63,29 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=data, compression_params=parameters)
 
 
+def _around(words: list[str], i: int) -> bytes:
+    """The window of a word: the word with up to ``REACH`` neighbours on either side."""
+    return f" {' '.join(words[max(0, i - REACH) : i + REACH + 1])} ".encode("utf-8", "replace")
+
+
 class Windows:
     """Counts a text's windows that the toxic dictionary shortens, and the bytes it saves.
 
-    A window is a word with three neighbours on either side. Only words that share ``MATCH``
-    bytes with the toxic dictionary are looked at, as no other can become shorter through it.
+    Only windows of words that begin like a mark are looked at. Endings are shared by many
+    words, so a match with the ending of a mark says nothing.
     """
 
-    def __init__(self, ordinary: bytes, toxic: bytes, reach: int = 3):
-        self.reach = reach
-        self.plain, self.both = _compressor(ordinary), _compressor(toxic + ordinary)
-        parts = {toxic[i : i + MATCH] for i in range(len(toxic) - MATCH + 1)}
-
-        def known(word: str) -> bool:
-            data = f" {word} ".encode("utf-8", "replace")
-            return any(data[i : i + MATCH] in parts for i in range(len(data) - MATCH + 1))
-
-        self.known = Remembered(known)
+    def __init__(self, ordinary: bytes, toxic: bytes, blanked: bytes):
+        self.plain, self.both = _compressor(blanked + ordinary), _compressor(toxic + ordinary)
+        pairs = zip(toxic.split(b" "), blanked.split(b" "))
+        self.beginnings = {mark.decode("utf-8", "ignore")[:STEM] for mark, blank in pairs if mark != blank}
 
     def measure(self, text: str | None) -> tuple[int, int, int]:
         """Windows made shorter, bytes saved, words."""
         words = WORDS.findall((text or "").lower())
-        known, shorter, saved = self.known, 0, 0
-        for i in [i for i, word in enumerate(words) if known[word]]:
-            window = f" {' '.join(words[max(0, i - self.reach) : i + self.reach + 1])} ".encode("utf-8", "replace")
+        beginnings, shorter, saved = self.beginnings, 0, 0
+        for i in [i for i, word in enumerate(words) if word[:STEM] in beginnings]:
+            window = _around(words, i)
             gain = len(self.plain.compress(window)) - len(self.both.compress(window))
             if gain > 0:
                 shorter, saved = shorter + 1, saved + gain
@@ -92,6 +100,16 @@ def _train_dictionary(samples: list[bytes], size: int) -> bytes:
         return b"".join(dict.fromkeys(samples))[-size:]
 
 
+def _without_marks(dictionary: bytes, marks: set[str]) -> bytes:
+    """The dictionary with every mark, and every word that begins with one, blanked out in place."""
+
+    def blank(data: bytes) -> bytes:
+        word = data.decode("utf-8", "ignore")
+        return bytes(len(data)) if word in marks or word[:STEM] in marks else data
+
+    return b" ".join(map(blank, dictionary.split(b" ")))
+
+
 def _features(shorter: int, saved: int, words: int) -> list[float]:
     return [1.0, math.log1p(shorter), math.log1p(saved), math.log1p(words)]
 
@@ -118,14 +136,14 @@ def fit_toxicity(
     ``documents`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1), and ``learn`` says
     which labels may be used. At most about ``documents_per_class`` documents of each class are
     drawn by a hash of their id. ``evidence`` is the log-likelihood ratio by which a word must
-    stand out to enter the toxic dictionary. Without labels of both classes every score is the
+    stand out to be a mark. Without labels of both classes every score is the
     same.
     """
     labels = labels.filter(learn & F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
     labels = labels.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sizes = {row.toxic: row["count"] for row in labels.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
-        return ToxicityModel(b"", b"", (8.0 if 1 in sizes else -8.0, 0.0, 0.0, 0.0))
+        return ToxicityModel(b"", b"", b"", (8.0 if 1 in sizes else -8.0, 0.0, 0.0, 0.0))
     share = {k: min(1.0, documents_per_class / n) for k, n in sizes.items()}
     drawn = labels.filter(unit_hash(F.col("doc_id")) < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]))
     # The draw is bounded, so its ids are small enough to send to every task.
@@ -152,11 +170,11 @@ def fit_toxicity(
     )
     total = words.agg(F.sum("a").alias("a"), F.sum("b").alias("b")).first()
     if not total.a or not total.b:
-        return ToxicityModel(b"", b"", (math.log((sizes[1] + 1) / (sizes[0] + 1)), 0.0, 0.0, 0.0))
+        return ToxicityModel(b"", b"", b"", (math.log((sizes[1] + 1) / (sizes[0] + 1)), 0.0, 0.0, 0.0))
     expected = total.a / (total.a + total.b)
     a, b, n = F.col("a"), F.col("b"), F.col("a") + F.col("b")
     surprise = a * F.log(a / (n * expected)) + F.when(b > 0, b * F.log(b / (n * (1 - expected)))).otherwise(0.0)
-    marks = [
+    marks = {
         row.word
         for row in words.filter((a >= 4) & (a / total.a > 8 * b / total.b))
         .withColumn("surprise", surprise)
@@ -164,7 +182,7 @@ def fit_toxicity(
         .orderBy(F.desc("surprise"), "word")
         .limit(1000)
         .collect()
-    ]
+    }
 
     def passages():
         def apply(rows: Columns) -> Columns:
@@ -178,15 +196,29 @@ def fit_toxicity(
         return apply
 
     ordinary = map_rows(sample.filter("toxic = 0"), passages, "passage string").collect()
-    shuffled, mixed = random.Random(1), []
-    for _ in range(40 if marks else 0):
-        shuffled.shuffle(marks)
-        mixed += [f" {' '.join(marks[i : i + 6])} ".encode() for i in range(0, len(marks), 6)]
     plain = _train_dictionary([f" {row.passage} ".encode("utf-8", "replace") for row in sorted(ordinary)], 16384)
-    toxic = _train_dictionary(mixed, 2048) if mixed else b""
+
+    def marked():
+        def apply(rows: Columns) -> Columns:
+            out = []
+            for text in rows["text"]:
+                words = WORDS.findall((text or "").lower())
+                places = [i for i, word in enumerate(words) if word in marks or word[:STEM] in marks]
+                out += [_around(words, i) for i in places[:: max(1, math.ceil(len(places) / WINDOWS_PER_DOCUMENT))]]
+            return {"window": out}
+
+        return apply
+
+    toxic = blanked = b""
+    if marks:
+        samples = sorted(bytes(row.window) for row in map_rows(sample.filter("toxic = 1"), marked, "window binary").collect())
+        # In sorted order the trainer would see each beginning in one stretch only.
+        random.Random(1).shuffle(samples)
+        toxic = _train_dictionary(samples, 8192)
+        blanked = _without_marks(toxic, marks)
 
     def measures():
-        windows = Windows(plain, toxic)
+        windows = Windows(plain, toxic, blanked)
 
         def apply(rows: Columns) -> Columns:
             found = [windows.measure(text) for text in rows["text"]]
@@ -198,7 +230,7 @@ def fit_toxicity(
     x = np.array([_features(r.shorter, r.saved, r.words) for r in seen])
     y = np.array([r.toxic for r in seen], dtype=float)
     weights = _logistic(x, y, np.array([1 / share[r.toxic] for r in seen]))
-    return ToxicityModel(plain, toxic, tuple(float(w) for w in weights))
+    return ToxicityModel(plain, toxic, blanked, tuple(float(w) for w in weights))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -209,7 +241,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def make():
-        windows, weights = Windows(model.ordinary, model.toxic), np.array(model.weights)
+        windows, weights = Windows(model.ordinary, model.toxic, model.blanked), np.array(model.weights)
 
         def apply(rows: Columns) -> Columns:
             found = [windows.measure(text) for text in rows["text"]]
@@ -225,7 +257,7 @@ def keep_ordinary(documents: DataFrame, model: ToxicityModel, threshold: float =
     """The documents that score below ``threshold``, with all their columns."""
 
     def make():
-        windows, weights = Windows(model.ordinary, model.toxic), np.array(model.weights)
+        windows, weights = Windows(model.ordinary, model.toxic, model.blanked), np.array(model.weights)
         limit = math.log(threshold / (1 - threshold))
 
         def apply(rows: Columns) -> Columns:

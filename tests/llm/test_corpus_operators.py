@@ -183,6 +183,22 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r.doc_id for r in toxicity.keep_ordinary(docs, model).collect()} == {i for i, r in found.items() if r.score < 0.5}
 
 
+def test_toxic_words_with_ordinary_endings(spark):
+    """Toxic words are told by their beginnings, though ordinary words share all their endings."""
+    chance = random.Random(13)
+    endings = ["".join(chance.choices(SYLLABLES, k=4)) for _ in range(20)]
+    texts = [[chance.choice(SYLLABLES) + chance.choice(SYLLABLES) + chance.choice(endings) for _ in range(80)] for _ in range(600)]
+    labels = [(i, int(i % 8 == 0)) for i in range(600)]
+    for i, toxic in labels:
+        for _ in range(2 * toxic):
+            texts[i].insert(chance.randrange(80), "grimz" + chance.choice(endings))
+    docs = frame(spark, list(map(" ".join, texts)))
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"), F.col("doc_id") < 400)
+    found = by_id(toxicity.score_toxicity(docs, model))
+    assert np.mean([found[i].score >= 0.5 for i, toxic in labels[400:] if toxic]) > 0.9
+    assert np.mean([found[i].score >= 0.5 for i, toxic in labels[400:] if not toxic]) < 0.02
+
+
 def test_fingerprints_compare_edited_and_next_texts(spark):
     texts = ["The cat is small and the dog was big. " * 3 + "x", "", None, "a", "Le chat est petit et la maison de pierre"] * 9
     found = by_id(spotsigs.compare_with_next(frame(spark, texts)))

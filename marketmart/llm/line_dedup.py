@@ -57,7 +57,9 @@ def remove_shared_lines(documents: DataFrame, min_sites: int = 10, most: float =
     """
     lines = stored(_lines(documents), "lines")
     shared = shared_lines(lines, min_sites).select("line_hash")
-    found = lines.join(shared, "line_hash").groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places"), F.sum("size").alias("lost"))
+    # Repeated rows have the same lines, which count once.
+    places = lines.join(shared, "line_hash").select("doc_id", "text_hash", "place", "size").distinct()
+    found = places.groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places"), F.sum("size").alias("lost"))
     found = found.select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), "places", "lost")
     same = documents["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(documents["text"]) == found["found_hash"])
     joined = documents.join(found, same, "left")

@@ -236,6 +236,16 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert by_id(line_dedup.remove_shared_lines(docs, min_sites=13))[0].text == texts[0]
 
 
+def test_boilerplate_goes_from_repeated_rows(spark):
+    chance = random.Random(14)
+    own = [words(chance, 30) for _ in range(12)]
+    notice = words(chance, 8)
+    docs = frame(spark, [f"{text}\n{notice}" for text in own], source=[f"s{i}" for i in range(12)])
+    repeated = docs.filter("doc_id < 2").withColumn("doc_id", F.expr("nullif(doc_id, 1)"))
+    docs = docs.union(repeated).union(repeated).union(repeated).union(repeated)
+    assert sorted(r.text for r in line_dedup.remove_shared_lines(docs).collect()) == sorted(own + own[:2] * 4)
+
+
 def test_snapshots_of_conversations_collapse(spark):
     turns = [("user", "hi"), ("assistant", "hello"), ("user", None), ("assistant", "<|im_end|>")]
     logged = {1: turns[:2], 2: turns, 3: turns, 4: [("user", "hi"), ("assistant", "no")], 5: turns[:1]}

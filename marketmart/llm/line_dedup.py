@@ -21,10 +21,10 @@ PARTS = 32
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """One row per line that has text: its document, place, length, hash without outer blanks, and site."""
+    """One row per line that has text: its document, place, hash without outer blanks, and site."""
     lines = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "source", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     line = F.trim(F.regexp_replace("line", r"\s+", " "))
-    return lines.select("doc_id", "text_hash", "source", "place", F.length("line").alias("size"), F.when(line != "", F.xxhash64(line)).alias("line_hash"))
+    return lines.select("doc_id", "text_hash", "source", "place", F.when(line != "", F.xxhash64(line)).alias("line_hash"))
 
 
 def shared_lines(lines: DataFrame, min_sites: int = 10) -> DataFrame:
@@ -47,24 +47,23 @@ def shared_lines(lines: DataFrame, min_sites: int = 10) -> DataFrame:
     return estimates.filter(F.col("sites") > min_sites * (1 + BAND) + 1).union(exact)
 
 
-def remove_shared_lines(documents: DataFrame, min_sites: int = 10, most: float = 0.5) -> DataFrame:
+def remove_shared_lines(documents: DataFrame, min_sites: int = 10) -> DataFrame:
     """``documents`` with text free of lines that at least ``min_sites`` sites share.
 
     Lines are compared without differences in white space, and ``source`` names the site. A
-    document that would lose over ``most`` of its characters is a copy of a whole text rather than
-    a text with boilerplate, and stays as it is. All rows and columns are kept; only text changes,
-    and n_chars with it where it is a column. NULL and empty texts stay.
+    document that has no line of its own is a copy of a whole text rather than a text with
+    boilerplate, and stays as it is. All rows and columns are kept; only text changes, and n_chars
+    with it where it is a column. NULL and empty texts stay.
     """
     lines = stored(_lines(documents), "lines")
     shared = shared_lines(lines, min_sites).select("line_hash")
-    # Repeated rows have the same lines, which count once.
-    places = lines.join(shared, "line_hash").select("doc_id", "text_hash", "place", "size").distinct()
-    found = places.groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places"), F.sum("size").alias("lost"))
-    found = found.select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), "places", "lost")
+    # Repeated rows have the same lines, so a set of places holds for each of them.
+    found = lines.join(shared, "line_hash").groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places"))
+    found = found.select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), "places")
     same = documents["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(documents["text"]) == found["found_hash"])
     joined = documents.join(found, same, "left")
     kept = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("places", place))
-    cut = F.col("places").isNotNull() & (F.col("lost") <= most * F.length("text"))
+    cut = F.col("places").isNotNull() & F.exists(kept, lambda line: line.rlike(r"\S"))
     changed = {"text": F.when(cut, F.array_join(kept, "\n")).otherwise(F.col("text"))}
     out = joined.withColumns(changed)
     if "n_chars" in documents.columns:

@@ -246,6 +246,15 @@ def test_boilerplate_goes_from_repeated_rows(spark):
     assert sorted(r.text for r in line_dedup.remove_shared_lines(docs).collect()) == sorted(own + own[:2] * 4)
 
 
+def test_long_boilerplate_goes_from_texts_with_lines_of_their_own(spark):
+    chance = random.Random(15)
+    passage = "\n".join(words(chance, 60) for _ in range(2))
+    own = [words(chance, 10) for _ in range(12)]
+    docs = frame(spark, [f"{text}\n{passage}" for text in own] + [f"{passage}\n "], source=[f"s{i}" for i in range(13)])
+    found = by_id(line_dedup.remove_shared_lines(docs))
+    assert [found[i].text for i in range(13)] == [*own, f"{passage}\n "]
+
+
 def test_snapshots_of_conversations_collapse(spark):
     turns = [("user", "hi"), ("assistant", "hello"), ("user", None), ("assistant", "<|im_end|>")]
     logged = {1: turns[:2], 2: turns, 3: turns, 4: [("user", "hi"), ("assistant", "no")], 5: turns[:1]}

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmart.llm import chat, decontamination, language, line_dedup, packing, quality, secrets, simhash, spotsigs, toxicity
+from marketmart.llm import (
+    chat, decontamination, fim, language, line_dedup, merkle, packing, quality, secrets, shards, simhash, spotsigs, toxicity,
+)
 from marketmart.llm.common import held_out, stored, table
 
 
@@ -81,3 +83,37 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's signature set beside that of an edited form and of the next document."""
     found = spotsigs.compare_with_next(table(spark, source_dir, "documents"))
     return found.withColumn("edited_text", F.sha2("edited_text", 256)).withColumnRenamed("edited_text", "edited_sha256")
+
+
+def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's shard and place in it, for eight shards of nearly equal size in bytes."""
+    documents = table(spark, source_dir, "documents")
+    sized = documents.select("doc_id", shards.text_size(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    placed = shards.balanced_shards(sized, 8, F.col("size"), [F.col("doc_id"), F.col("text_crc32")])
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's proof in the manifest, and whether it still holds for a copy of the document.
+
+    In the copy, half of the documents lack their line breaks, as careless processing leaves them.
+    """
+    documents = table(spark, source_dir, "documents")
+    careless = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    copy = F.when(careless, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    rows = documents.select("doc_id", "source", merkle.row_digest(*others, F.col("text")).alias("hash"), merkle.row_digest(*others, copy).alias("copy_hash"))
+    found = merkle.build_manifest(rows, group=F.col("source"), order=F.col("doc_id"), leaf=F.col("hash"))
+    found = found.withColumn("folded_root", merkle.fold(F.col("copy_hash"), F.col("path")))
+    proof = F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256")
+    return found.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def fill_in_middle_examples(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, by its hash and that of the text rebuilt from it."""
+    found = fim.fill_in_middle(table(spark, source_dir, "documents"))
+    restored = F.sha2(fim.restore(F.col("example"), F.col("form")), 256).alias("restored_sha256")
+    columns = ("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars")
+    return found.select(*columns, F.sha2("example", 256).alias("output_sha256"), restored)

@@ -1,6 +1,7 @@
 """Table-maintenance operators: surrogate keys, insert and update semantics, slowly changing
-dimensions and constraint checks, each a pure function from old table(s) to a new one."""
+dimensions, constraint checks and as-of joins, each a pure function from old table(s) to a new one."""
 
+from marketmart.operators.asof import asof_join
 from marketmart.operators.keys import assign_keys
 from marketmart.operators.maintenance import (
     add_columns,
@@ -20,6 +21,7 @@ from marketmart.operators.scd import (
 
 __all__ = [
     "add_columns",
+    "asof_join",
     "assign_keys",
     "check_constraints",
     "check_foreign_keys",

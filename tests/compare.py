@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-RAW_TABLES = ("company_profiles", "stock_prices", "labor_stats", "profile_updates")
+RAW_TABLES = ("company_profiles", "stock_prices", "labor_stats", "profile_updates", "region_codes")
 
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -46,14 +46,15 @@ RISK_COLUMNS = [
 ]
 
 
-def _move(open_price, close_price):
+def move_size(open_price, close_price):
+    """The change from open to close as a fraction of the open, without its sign."""
     return safe_divide(F.abs(close_price - open_price), open_price)
 
 
 def is_significant(open_price, close_price, min_move: float = MIN_MOVE):
     """Both prices known, a non-zero open, and a relative move above ``min_move`` (never NULL)."""
     return F.coalesce(
-        open_price.isNotNull() & close_price.isNotNull() & (open_price != 0) & (_move(open_price, close_price) > min_move),
+        open_price.isNotNull() & close_price.isNotNull() & (open_price != 0) & (move_size(open_price, close_price) > min_move),
         F.lit(False),
     )
 
@@ -64,7 +65,7 @@ def impact(open_price, close_price, high_move: float = HIGH_MOVE, moderate_move:
     With the default event threshold every event moves more than ``moderate_move``, so Low only
     appears when events are detected with a lower ``min_move``.
     """
-    move = _move(open_price, close_price)
+    move = move_size(open_price, close_price)
     return (
         F.when(move > high_move, "High Impact").when(move > moderate_move, "Moderate Impact").otherwise("Low Impact")
     )

@@ -11,20 +11,19 @@ One streaming query reads the feed once, in arrival order, in any number of micr
   its final table. A batch replayed after a crash appends identical rows again, and each reader
   is immune to that, as latest-wins reductions ignore copies.
   - ``current_prices/``: the current records, partitioned by trade month; latest
-    ``ingested_at`` per key wins. A batch reads back only the months it touched. Each ticker's
-    VWAP is aggregated from it when it is read, so nothing is ever subtracted.
+    ``ingested_at`` per key wins. A batch reads back only the months it touched.
   - ``events/``: per touched key, its event (or a marker that it has none); latest wins.
-  - ``monthly_volume/``: months touched by a batch are re-aggregated from the current prices of
-    those months only (one partition each); the latest aggregate per month wins. Late records of
-    any age count.
+  - ``month_partials/``: sums and counts per ticker and month of the fact. The ticker-months that a
+    batch touched are computed again from the current prices of those months; the latest batch per
+    ticker-month wins. VWAP and monthly volumes add up from them, without reading prices.
+  - ``month_runs/``: runs of significant moves per ticker and month, kept in the same way. Episodes
+    join them across months.
   - ``fact/``: rows of the stock performance fact; a key keeps the id of its first batch. Mean
     volume and VWAP are aggregated when it is read.
 * **Quarantine.** A second query appends records with an unparseable trade date to a Parquet
   file sink, whose commit log makes it exactly-once.
 
-Nothing under ``root`` is ever deleted or rewritten; the logs only grow. :meth:`compact` writes
-the reduced current-price, event and fact logs to new snapshot folders, and later reads start
-from them.
+Nothing under ``root`` is ever deleted or rewritten; the logs only grow.
 """
 
 from __future__ import annotations
@@ -41,11 +40,12 @@ from marketmart.functions import title_case
 from marketmart.operators import assign_keys
 from marketmart.plans import events as event_plans
 from marketmart.plans import facts as fact_plans
+from marketmart.plans import months as month_plans
 from marketmart.sources.schemas import CURRENT_PRICES, PRICE_VALUE_COLUMNS, STOCK_PRICES
 
 _VALUES = ["ingested_at", *PRICE_VALUE_COLUMNS, "volume"]
 # Logs kept besides the current prices and the quarantine, which are always kept.
-OUTPUTS = ("events", "vwap", "monthly_volume", "fact")
+OUTPUTS = ("events", "month_partials", "month_runs", "fact")
 _KEY = ["symbol", "trade_date"]
 # Ids of fact rows first written in batch b start at b * _BATCH_ID_SPAN + 1.
 _BATCH_ID_SPAN = 1 << 32
@@ -62,7 +62,19 @@ def read_feed_stream(
     reader = spark.readStream.format(fmt).schema(STOCK_PRICES).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder)
+    # By default, files much older than the newest one are passed over, and late ones may well be.
+    return reader.option("maxFileAge", "36500d").load(folder)
+
+
+def has_table(spark: SparkSession, path: str) -> bool:
+    """Whether Parquet files were written to ``path``."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def _month_number(date):
@@ -165,11 +177,15 @@ class PriceFeedPipeline:
             )
             if "events" in self.outputs:
                 self._append_events(current)
-            new_facts = self._fact_rows(current)
-            if "monthly_volume" in self.outputs:
-                self._append_months(new_facts, batch_id)
+            if "month_partials" in self.outputs:
+                rows = self._fact_rows(self._touched_months(current, batch_id))
+                rows = rows.select("symbol", F.col("trade_date").alias("date"), F.col("open").alias("opening_price"), "volume")
+                self._append_months(month_plans.build_ticker_month_partials(rows), "month_partials", batch_id)
+            if "month_runs" in self.outputs:
+                runs = month_plans.build_month_runs(self._touched_months(current, batch_id))
+                self._append_months(runs, "month_runs", batch_id)
             if "fact" in self.outputs:
-                self._append_fact(new_facts, batch_id)
+                self._append_fact(self._fact_rows(current), batch_id)
         finally:
             current.unpersist()
 
@@ -180,13 +196,7 @@ class PriceFeedPipeline:
         writer.save(self._path(name))
 
     def _exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self._path(name)).schema
-            return True
-        except AnalysisException as error:
-            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                return False
-            raise
+        return has_table(self.spark, self._path(name))
 
     def _fact_rows(self, current: DataFrame) -> DataFrame:
         names = self.companies.select("symbol", title_case(F.col("long_name")).alias("long_name"))
@@ -200,27 +210,23 @@ class PriceFeedPipeline:
         ).join(moves.withColumn("is_event", F.lit(True)), ["event_name", "event_date"], "left")
         self._append(flagged.withColumn("is_event", F.coalesce("is_event", F.lit(False))), "events")
 
-    @staticmethod
-    def _months(df: DataFrame, date_column: str) -> list[int]:
-        """Distinct ``yyyymm`` months of a batch: at most one value per calendar month."""
-        rows = df.select(_month_number(F.col(date_column))).distinct().collect()
-        return [r[0] for r in rows if r[0] is not None]
-
-    def _price_log(self, months: list[int]) -> DataFrame:
-        """The current-price log restricted to the given trade months (pruned to those folders)."""
-        return self.spark.read.parquet(self._path("current_prices")).filter(F.col("trade_month").isin(months))
-
-    def _append_months(self, new_facts: DataFrame, batch_id: int) -> None:
-        months = new_facts.select(F.trunc("trade_date", "month").alias("month_start")).distinct()
-        log = self._price_log(self._months(months, "month_start")).filter(F.col("batch_id") <= batch_id)
-        current = _latest_by_key(log.drop("trade_month", "batch_id"), _KEY, "ingested_at")
-        in_fact = self._fact_rows(current).withColumn("month_start", F.trunc("trade_date", "month"))
-        refreshed = (
-            in_fact.join(F.broadcast(months), "month_start", "left_semi")
-            .groupBy("month_start")
-            .agg(F.sum("volume").alias("total_volume"), F.max("volume").alias("max_volume"))
-        )
-        self._append(refreshed.withColumn("batch_id", F.lit(batch_id).cast("long")), "monthly_volume")
+    def _touched_months(self, current: DataFrame, batch_id: int) -> DataFrame:
+        """The current prices of every ticker-month that a batch touched."""
+        months = current.select(_month_number(F.col("trade_date"))).distinct().collect()  # one value per calendar month
+        log = self.spark.read.parquet(self._path("current_prices")).filter(F.col("trade_month").isin([row[0] for row in months]))
+        touched = current.select("symbol", _month_number(F.col("trade_date")).alias("trade_month")).distinct()
+        # A batch that is run again doesn't see later ones.
+        rows = log.filter(F.col("batch_id") <= batch_id).join(touched, ["symbol", "trade_month"], "left_semi")
+        return _latest_by_key(rows.drop("trade_month", "batch_id"), _KEY, "ingested_at")
+
+    def _append_months(self, months: DataFrame, name: str, batch_id: int) -> None:
+        values = [c for c in months.columns if c not in month_plans.MONTH]
+        packed = months.select(*month_plans.MONTH, F.struct(*values).alias("month"))
+        self._append(packed.withColumn("batch_id", F.lit(batch_id).cast("long")), name)
+
+    def _latest_months(self, name: str) -> DataFrame:
+        log = self.spark.read.parquet(self._path(name))
+        return log.groupBy(*month_plans.MONTH).agg(F.max_by("month", "batch_id").alias("month")).select(*month_plans.MONTH, "month.*")
 
     def _append_fact(self, new_facts: DataFrame, batch_id: int) -> None:
         rows = new_facts.select(
@@ -242,80 +248,15 @@ class PriceFeedPipeline:
     # ------------------------------------------------------------------------------------------
     # Reading the maintained tables
 
-    # Logs that compaction snapshots: name -> (key columns, partition column or None).
-    _COMPACTED = {
-        "current_prices": (_KEY, "trade_month"),
-        "events": (["event_name", "event_date"], None),
-        "fact": (["symbol", "date"], None),
-    }
-
-    def _compacted_upto(self, name: str) -> int | None:
-        """Batch id covered by the newest finished compaction of log ``name``, if any."""
-        if not self._exists("compactions"):
-            return None
-        markers = self.spark.read.parquet(self._path("compactions")).filter(F.col("log") == name)
-        return markers.agg(F.max("upto")).first()[0]
-
-    def _reduce(self, name: str, rows: DataFrame) -> DataFrame:
-        """One row per key of log ``name``: the latest values; fact rows keep their first id."""
-        keys, _ = self._COMPACTED[name]
-        if name != "fact":
-            return _latest_by_key(rows, keys, "ingested_at")
-        first_id = rows.groupBy(*keys).agg(F.min("fact_id").alias("fact_id"))
-        return _latest_by_key(rows.drop("fact_id"), keys, "ingested_at").join(first_id, keys)
-
-    def _reduced(self, name: str, upto_batch: int | None = None) -> DataFrame:
-        """Log ``name`` reduced to one row per key, starting from its newest snapshot."""
-        _, partition = self._COMPACTED[name]
-        extra = ["batch_id"] + ([partition] if partition else [])
-        log = self.spark.read.parquet(self._path(name))
-        if upto_batch is not None:
-            log = log.filter(F.col("batch_id") <= upto_batch)
-        done = self._compacted_upto(name)
-        if done is not None and (upto_batch is None or done <= upto_batch):
-            snapshot = self.spark.read.parquet(self._path(f"snapshots/{name}/upto={done}"))
-            if partition:
-                snapshot = snapshot.drop(partition)
-            log = log.filter(F.col("batch_id") > done).drop(*extra).unionByName(snapshot)
-        else:
-            log = log.drop(*extra)
-        return self._reduce(name, log)
-
-    def compact(self) -> int | None:
-        """Snapshot each log as of the last processed batch into a new folder.
-
-        Readers then start from the snapshot and add only the log entries of later batches. A
-        snapshot is recorded in ``compactions/`` after it is fully written, so a compaction that
-        stops half-way is never read. Nothing is removed. Returns the batch id covered.
-        """
-        if not self._exists("current_prices"):
-            return None
-        upto = self.spark.read.parquet(self._path("current_prices")).agg(F.max("batch_id")).first()[0]
-        if upto is None:
-            return None
-        for name, (_, partition) in self._COMPACTED.items():
-            if not self._exists(name) or self._compacted_upto(name) == upto:
-                continue
-            snapshot = self._reduced(name, upto_batch=upto)
-            writer_df = snapshot
-            if partition:
-                writer_df = snapshot.withColumn(partition, _month_number(F.col("trade_date")))
-            writer = writer_df.write.mode("errorifexists")
-            if partition:
-                writer = writer.partitionBy(partition)
-            writer.parquet(self._path(f"snapshots/{name}/upto={upto}"))
-            marker = self.spark.range(1).select(F.lit(name).alias("log"), F.lit(upto).cast("long").alias("upto"))
-            self._append(marker, "compactions")
-        return upto
+    def _reduced(self, name: str, keys: list[str]) -> DataFrame:
+        """One row per key of log ``name``: the values that arrived last."""
+        return _latest_by_key(self.spark.read.parquet(self._path(name)).drop("batch_id", "trade_month"), keys, "ingested_at")
 
     def current_prices(self) -> DataFrame:
-        """One row per ticker-day: the record with the latest arrival time.
-
-        Starts from the newest compacted snapshot, when there is one, and adds later log entries.
-        """
+        """One row per ticker-day: the record with the latest arrival time."""
         if not self._exists("current_prices"):
             return self.spark.createDataFrame([], CURRENT_PRICES)
-        return self._reduced("current_prices").select(*CURRENT_PRICES.fieldNames())
+        return self._reduced("current_prices", _KEY).select(*CURRENT_PRICES.fieldNames())
 
     def quarantine(self) -> DataFrame:
         """Records rejected for an unparseable trade date (the file sink's committed files)."""
@@ -326,24 +267,30 @@ class PriceFeedPipeline:
         """Events of the current records, numbered by ticker and date."""
         if not self._exists("events"):
             return event_plans.build_price_event_dim(self.current_prices())
-        latest = self._reduced("events").filter("is_event")
+        latest = self._reduced("events", ["event_name", "event_date"]).filter("is_event")
         return assign_keys(latest, "event_id", ["event_name", "event_date"]).select(*event_plans.EVENT_COLUMNS)
 
+    def month_partials(self) -> DataFrame:
+        """Sums and counts of the fact per ticker and month."""
+        if not self._exists("month_partials"):
+            rows = self._fact_rows(self.current_prices())
+            rows = rows.select("symbol", F.col("trade_date").alias("date"), F.col("open").alias("opening_price"), "volume")
+            return month_plans.build_ticker_month_partials(rows)
+        return self._latest_months("month_partials")
+
     def vwap(self) -> DataFrame:
-        """Whole-history VWAP per ticker in the fact, from the current prices."""
-        rows = self._fact_rows(self.current_prices()).withColumnRenamed("open", "opening_price")
-        return fact_plans.build_vwap_by_symbol(rows)
+        """Whole-history VWAP per ticker in the fact."""
+        return month_plans.vwap_from_partials(self.month_partials())
 
     def monthly_volume(self) -> DataFrame:
-        if not self._exists("monthly_volume"):
-            return self.spark.createDataFrame([], "month_start date, total_volume long, max_volume long")
-        log = self.spark.read.parquet(self._path("monthly_volume"))
-        latest = _latest_by_key(log, ["month_start"], "batch_id")
-        return latest.select(
-            "month_start",
-            F.col("total_volume").cast("long").alias("total_volume"),
-            F.col("max_volume").cast("long").alias("max_volume"),
-        )
+        """Total and peak ticker-day volume of the fact per month."""
+        return month_plans.monthly_volume_from_partials(self.month_partials())
+
+    def volatility_episodes(self) -> DataFrame:
+        """Runs of successive trading days with a significant move."""
+        if not self._exists("month_runs"):
+            return month_plans.build_volatility_episodes(month_plans.build_month_runs(self.current_prices()))
+        return month_plans.build_volatility_episodes(self._latest_months("month_runs"))
 
     def fact(self) -> DataFrame:
         """The stock performance fact with whole-history mean volume and VWAP.
@@ -353,5 +300,8 @@ class PriceFeedPipeline:
         if not self._exists("fact"):
             prices = self.current_prices()
             return fact_plans.build_price_fact(fact_plans.build_stock_performance_fact(prices, self.companies))
-        rows = self._reduced("fact").select(*fact_plans.FACT_COLUMNS)
+        keys = ["symbol", "date"]
+        log = self.spark.read.parquet(self._path("fact"))
+        first = log.groupBy(*keys).agg(F.min("fact_id").alias("first_id"))
+        rows = self._reduced("fact", keys).join(first, keys).withColumn("fact_id", F.col("first_id")).select(*fact_plans.FACT_COLUMNS)
         return fact_plans.build_price_fact(rows)

@@ -11,13 +11,14 @@ import shutil
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marketmart.plans import events, facts
+from marketmart.plans import events, facts, months
 from marketmart.plans.inputs import Inputs
 from marketmart.sources.schemas import STOCK_PRICES
 from marketmart.streaming import PriceFeedPipeline, jobs, read_feed_stream
 from tests.compare import diff_rows
 
 PIECES = 6
+KEPT = ("current_prices", "events", "month_partials", "volatility_episodes", "vwap", "monthly_volume")
 
 
 def _land(spark, source_dir, landing, first, last):
@@ -46,9 +47,6 @@ def test_stream_with_restart_equals_batch(spark, small_dir, scratch):
     _land(spark, small_dir, landing, 0, PIECES // 2)
     first = PriceFeedPipeline(spark, root, inputs.companies)
     first.run_available(read_feed_stream(spark, landing, "feed-*.parquet", max_files_per_trigger=1))
-    # Compacted after the first stop: the final reads below start from this snapshot.
-    assert first.compact() == PIECES // 2 - 1
-    assert first.compact() == PIECES // 2 - 1
     # Stopped; more files arrive; a new pipeline object resumes from the same checkpoints.
     _land(spark, small_dir, landing, PIECES // 2, PIECES)
     second = PriceFeedPipeline(spark, root, inputs.companies)
@@ -61,10 +59,14 @@ def test_stream_with_restart_equals_batch(spark, small_dir, scratch):
     assert not diff_rows(_rows(second.events()), _rows(events.build_price_event_dim(inputs.prices)))
     fact = facts.fact_rows(inputs.prices, inputs.companies)
     assert not diff_rows(_rows(second.vwap()), _rows(facts.build_vwap_by_symbol(fact)))
-    months = facts.build_peak_trading_volume(fact).filter("grain = 'month'").select(
+    volumes = facts.build_peak_trading_volume(fact).filter("grain = 'month'").select(
         F.col("period_start").alias("month_start"), "total_volume", "max_volume"
     )
-    assert not diff_rows(_rows(second.monthly_volume()), _rows(months))
+    assert not diff_rows(_rows(second.monthly_volume()), _rows(volumes))
+    partials = months.build_ticker_month_partials(fact)
+    assert not diff_rows(_rows(second.month_partials()), _rows(partials))
+    episodes = months.build_volatility_episodes(months.build_month_runs(inputs.prices))
+    assert not diff_rows(_rows(second.volatility_episodes()), _rows(episodes))
     batch_fact = facts.build_price_fact(facts.build_stock_performance_fact(inputs.prices, inputs.companies))
     streamed = second.fact()
     assert not diff_rows(_rows(streamed, ["fact_id"]), _rows(batch_fact, ["fact_id"]))
@@ -85,7 +87,7 @@ def test_replayed_batch_changes_nothing(spark, small_dir, scratch):
     early, late = latest.filter("trade_date < '2012-01-01'"), latest.filter("trade_date >= '2012-01-01'")
     pipeline.process_batch(early, 0)
     pipeline.process_batch(late, 1)
-    before = {name: _rows(getattr(pipeline, name)()) for name in ("current_prices", "events", "vwap", "monthly_volume")}
+    before = {name: _rows(getattr(pipeline, name)()) for name in KEPT}
     pipeline.process_batch(late, 1)  # the same batch again, as after a crash before its commit
     for name, rows_before in before.items():
         assert not diff_rows(_rows(getattr(pipeline, name)()), rows_before), name
@@ -109,7 +111,7 @@ def test_vwap_keeps_tiny_and_huge_prices_through_corrections(spark, small_dir, s
     a, b = [r.symbol for r in companies.select("symbol").orderBy("symbol").limit(2).collect()]
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
-    pipeline = PriceFeedPipeline(spark, os.path.join(scratch, "vwap"), companies, outputs=["vwap"])
+    pipeline = PriceFeedPipeline(spark, os.path.join(scratch, "vwap"), companies, outputs=["month_partials"])
     assert pipeline.vwap().count() == 0
     _write_feed(spark, landing, "one", [_feed_row(a, "2020-01-02", 0.0000004, 10, 1), _feed_row(b, "2020-01-02", 2e12, 10, 1)])
     pipeline.run_available(read_feed_stream(spark, landing, "*.parquet"))
@@ -119,6 +121,41 @@ def test_vwap_keeps_tiny_and_huge_prices_through_corrections(spark, small_dir, s
     assert {r.symbol: r.vwap for r in pipeline.vwap().collect()} == {a: 0.0000004, b: 5.0}
 
 
+def _copy_tables(source_dir, folder, but="stock_prices"):
+    """The raw tables of ``source_dir`` except one, in a new folder."""
+    os.makedirs(folder)
+    for name in os.listdir(source_dir):
+        if name != f"{but}.parquet":
+            os.symlink(os.path.join(source_dir, name), os.path.join(folder, name))
+
+
+def _streamed_equals_batch(spark, folder):
+    assert not diff_rows(_rows(jobs.incremental_price_load(spark, folder)), _rows(Inputs(spark, folder).prices))
+
+
+def test_feed_that_is_a_folder_gets_more_files(spark, small_dir, scratch):
+    folder = os.path.join(scratch, "tables")
+    _copy_tables(small_dir, folder)
+    raw = Inputs(spark, small_dir).raw_prices
+    recent = F.col("ingested_at") >= F.lit("2015-01-01").cast("timestamp")
+    raw.filter(~recent).repartition(3).write.parquet(f"{folder}/stock_prices.parquet")
+    _streamed_equals_batch(spark, folder)
+    raw.filter(recent).repartition(2).write.mode("append").parquet(f"{folder}/stock_prices.parquet")
+    _streamed_equals_batch(spark, folder)
+    assert Inputs(spark, folder).prices.count() == Inputs(spark, small_dir).prices.count()
+
+
+def test_replaced_feed_file_starts_a_new_state(spark, small_dir, scratch):
+    folder = os.path.join(scratch, "tables")
+    _copy_tables(small_dir, folder)
+    raw = Inputs(spark, small_dir).raw_prices
+    for name, rows in {"first": raw.filter("symbol < 'M'"), "second": raw.filter("symbol > 'C'")}.items():
+        rows.coalesce(1).write.parquet(f"{scratch}/{name}")
+        part = next(n for n in os.listdir(f"{scratch}/{name}") if n.endswith(".parquet"))
+        shutil.copy(f"{scratch}/{name}/{part}", f"{folder}/stock_prices.parquet")
+        _streamed_equals_batch(spark, folder)
+
+
 def test_second_run_of_a_job_processes_nothing_again(spark, small_dir):
     first = jobs.run_pipeline(spark, small_dir, "resume_test")
     batches = spark.read.parquet(f"{first.root}/current_prices").count()

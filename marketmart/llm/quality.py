@@ -35,12 +35,13 @@ def ngram_counter() -> Callable[[str | None], np.ndarray]:
     return buckets
 
 
-def fit_importance(documents: DataFrame, target: DataFrame) -> np.ndarray:
+def fit_importance(documents: DataFrame, target: DataFrame, target_documents: int = 200_000) -> np.ndarray:
     """Per n-gram bucket, the log-ratio of its probability in target text and in all text.
 
     ``documents`` has doc_id and text, and all of them count as raw text; ``target`` has the
-    doc_id of those that also count as target. Each document counts with its share of n-grams, so
-    a long one doesn't outweigh many others.
+    doc_id of those that also count as target. Of these, about ``target_documents`` at most are drawn
+    by a hash of their id. Each document counts with its share of n-grams, so a long one doesn't
+    outweigh many others.
     """
 
     def make():
@@ -57,8 +58,10 @@ def fit_importance(documents: DataFrame, target: DataFrame) -> np.ndarray:
 
         return apply
 
-    marked = target.select("doc_id", F.lit(True).alias("target")).distinct()
-    texts = documents.select("doc_id", "text").join(marked, "doc_id", "left").select(F.coalesce("target", F.lit(False)).alias("target"), "text")
+    ids = target.select("doc_id").distinct()
+    drawn = ids.filter(unit_hash(F.col("doc_id")) < target_documents / max(1, ids.count())).withColumn("target", F.lit(True))
+    # The draw is bounded, so its ids go to every task and no text is shuffled.
+    texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left").select(F.coalesce("target", F.lit(False)).alias("target"), "text")
     sums = map_rows(texts, make, "target boolean, bucket int, weight double").groupBy("target", "bucket").agg(F.sum("weight").alias("weight"))
     table = np.full((2, BUCKETS), 0.5)
     for row in sums.collect():  # at most two rows per bucket
@@ -69,20 +72,21 @@ def fit_importance(documents: DataFrame, target: DataFrame) -> np.ndarray:
     return np.log(share[0] / share[1]) if table[0].max() > 0.5 else np.zeros(BUCKETS)
 
 
-def importance(documents: DataFrame, ratio: np.ndarray, seed: int = 7, sharpness: float = 20.0) -> DataFrame:
+def importance(documents: DataFrame, ratio: np.ndarray, seed: int = 7) -> DataFrame:
     """doc_id, log_weight and key of every document; the largest keys make the sample.
 
-    log_weight is the mean log-ratio of the document's n-grams times ``sharpness``, so documents of
-    different lengths compare. Texts without tokens, or NULL, get the lowest weight of all.
+    log_weight is the logarithm of how much likelier the target model makes the whole text than the
+    model of all text does: the sum over its n-grams. A text without tokens, or NULL, weighs as much
+    as one n-gram of the lowest ratio.
     """
 
     def make():
         buckets = ngram_counter()
-        lowest = sharpness * float(ratio.min())
+        lowest = float(ratio.min())
 
         def apply(rows: Columns) -> Columns:
             found = [buckets(text) for text in rows["text"]]
-            return {"doc_id": rows["doc_id"], "log_weight": [sharpness * float(ratio[b].mean()) if len(b) else lowest for b in found]}
+            return {"doc_id": rows["doc_id"], "log_weight": [float(ratio[b].sum()) if len(b) else lowest for b in found]}
 
         return apply
 

@@ -19,6 +19,8 @@ from marketmart.llm.common import Columns, Remembered, map_rows, stored, unit_ha
 
 TOKENS = re.compile(r"\w+|[^\w\s]+")
 BUCKETS = 1 << 15
+#: The weight, in n-grams, of the model of all text within that of the target. A document has 200.
+PRIOR = 1000.0
 #: The finest division of the range of keys that the search for the k-th key counts at once.
 BINS = 1024
 
@@ -63,13 +65,14 @@ def fit_importance(documents: DataFrame, target: DataFrame, target_documents: in
     # The draw is bounded, so its ids go to every task and no text is shuffled.
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left").select(F.coalesce("target", F.lit(False)).alias("target"), "text")
     sums = map_rows(texts, make, "target boolean, bucket int, weight double").groupBy("target", "bucket").agg(F.sum("weight").alias("weight"))
-    table = np.full((2, BUCKETS), 0.5)
+    raw, good = np.full(BUCKETS, 0.5), np.zeros(BUCKETS)
     for row in sums.collect():  # at most two rows per bucket
-        table[1, row.bucket] += row.weight
+        raw[row.bucket] += row.weight
         if row.target:
-            table[0, row.bucket] += row.weight
-    share = table / table.sum(axis=1, keepdims=True)
-    return np.log(share[0] / share[1]) if table[0].max() > 0.5 else np.zeros(BUCKETS)
+            good[row.bucket] += row.weight
+    raw /= raw.sum()
+    # Where the target says little, its model is that of all text, so a small target gives no slant.
+    return np.log((good + PRIOR * raw) / (good.sum() + PRIOR) / raw)
 
 
 def importance(documents: DataFrame, ratio: np.ndarray, seed: int = 7) -> DataFrame:

@@ -21,16 +21,17 @@ def rows():
 def test_weight_is_the_likelihood_ratio_of_the_whole_text(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     buckets, target = quality.ngram_counter(), {i for i, _ in rows if i % 3 and i < 60}
-    raw, good = defaultdict(lambda: 0.5), defaultdict(lambda: 0.5)
+    raw, good = defaultdict(lambda: 0.5), defaultdict(float)
     for doc_id, text in rows:
         found = buckets(text)
         for bucket in found:
             raw[bucket] += 100 / len(found)
             if doc_id in target:
                 good[bucket] += 100 / len(found)
-    rest = 0.5 * quality.BUCKETS
-    totals = [sum(model.values()) + rest - 0.5 * len(model) for model in (raw, good)]
-    ratio = {b: math.log(good[b] / totals[1]) - math.log(raw[b] / totals[0]) for b in raw}
+    total = sum(raw.values()) + 0.5 * (quality.BUCKETS - len(raw))
+    share = {b: raw[b] / total for b in raw}
+    mass = sum(good.values()) + quality.PRIOR
+    ratio = {b: math.log((good[b] + quality.PRIOR * share[b]) / mass / share[b]) for b in raw}
     found = quality.resample(docs, docs.filter("doc_id % 3 <> 0 AND doc_id < 60"), share=0.5).collect()
     assert len(found) == len(rows)
     texts = dict(rows)

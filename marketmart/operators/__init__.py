@@ -2,6 +2,7 @@
 dimensions, constraint checks and as-of joins, each a pure function from old table(s) to a new one."""
 
 from marketmart.operators.asof import asof_join
+from marketmart.operators.bitemporal import known_history
 from marketmart.operators.keys import assign_keys
 from marketmart.operators.maintenance import (
     add_columns,
@@ -27,6 +28,7 @@ __all__ = [
     "check_foreign_keys",
     "conform",
     "insert_missing",
+    "known_history",
     "scd1_apply",
     "scd2_apply_changes",
     "scd2_init",

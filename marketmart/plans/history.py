@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmart.operators import assign_keys, scd1_apply, scd2_apply_changes, scd2_init
+from marketmart.operators import assign_keys, known_history, scd1_apply, scd2_apply_changes, scd2_init
 from marketmart.operators.scd import OPEN_END
 from marketmart.plans.events import build_price_event_dim, impact, is_significant
 from marketmart.plans.hierarchy import build_hierarchy
@@ -103,6 +103,26 @@ def build_company_scd2_history(companies: DataFrame, updates: DataFrame) -> Data
     )
 
 
+def build_company_bitemporal_history(companies: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of a company's attributes with the time in which it was the known one.
+
+    A profile is known from the start of its date (UTC), and a message from its arrival, but not before
+    the profile. What was known at an instant is the type 2 history of the messages received by then.
+    """
+    profiles = companies.select(
+        "symbol", F.col("profile_date").alias("valid_from"), F.timestamp_seconds(F.unix_date("profile_date") * 86400).alias("known_from"),
+        *[F.col(src).alias(dst) for dst, src in TRACKED.items()],
+    )
+    since = profiles.select("symbol", F.col("valid_from").alias("_since"), F.col("known_from").alias("_known"))
+    messages = _as_dimension_changes(updates).join(since, "symbol").filter(F.col("effective_date") > F.col("_since"))
+    # Of messages that became known together, the last one counts.
+    latest = messages.groupBy(
+        "symbol", F.col("effective_date").alias("valid_from"), F.greatest("received_at", "_known").alias("known_from")
+    ).agg(F.max_by(F.struct(*TRACKED), F.struct("received_at", "update_id")).alias("_values"))
+    changes = profiles.unionByName(latest.select("symbol", "valid_from", "known_from", "_values.*"))
+    return known_history(changes, "symbol", list(TRACKED))
+
+
 def build_price_event_scd2_init(events: DataFrame, as_of=EVENT_VERSIONS_FROM, open_end=OPEN_END) -> DataFrame:
     """Every event becomes a current version from ``as_of``."""
     return scd2_init(events, as_of, open_end).select(*EVENT_SCD_COLUMNS)
@@ -212,6 +232,13 @@ def company_scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.write(build_company_scd2_history(inputs.companies, inputs.updates), "company_history")
 
 
+def company_bitemporal_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store company attributes by when they were true and when they were known."""
+    inputs = Inputs(spark, source_dir)
+    store = TableStore.for_job(spark, "company_bitemporal_history")
+    return store.write(build_company_bitemporal_history(inputs.companies, inputs.updates), "company_known_history")
+
+
 def price_event_scd2_init(spark: SparkSession, source_dir: str) -> DataFrame:
     """Price events as current versions from 2025-01-01."""
     return build_price_event_scd2_init(build_price_event_dim(Inputs(spark, source_dir).prices_with("open", "close")))

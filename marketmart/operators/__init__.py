@@ -3,6 +3,7 @@ dimensions, constraint checks and as-of joins, each a pure function from old tab
 
 from marketmart.operators.asof import asof_join
 from marketmart.operators.bitemporal import known_history
+from marketmart.operators.graph import linked_groups
 from marketmart.operators.keys import assign_keys
 from marketmart.operators.maintenance import (
     add_columns,
@@ -29,6 +30,7 @@ __all__ = [
     "conform",
     "insert_missing",
     "known_history",
+    "linked_groups",
     "scd1_apply",
     "scd2_apply_changes",
     "scd2_init",

@@ -5,12 +5,12 @@ import os
 import pytest
 
 from marketmart.plans import events, facts, feeds, hierarchy, history, labor, reference_sql, reference_sql_names
-from marketmart.plans import sectors, states, warehouse
+from marketmart.plans import profiles, sectors, states, warehouse
 from marketmart.streaming import jobs as streaming_jobs
 from tests.compare import diff_rows, duckdb_rows
 from tests.conftest import data_root
 
-MODULES = [feeds, hierarchy, sectors, labor, events, facts, history, states, warehouse, streaming_jobs]
+MODULES = [feeds, hierarchy, sectors, labor, events, facts, history, profiles, states, warehouse, streaming_jobs]
 # Full pipelines rebuilt for a single answer; their parts are compared one by one.
 HEAVY = {"build_warehouse", "foreign_key_orphans"}
 

@@ -13,6 +13,7 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from difflib import SequenceMatcher
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,10 @@ SHINGLE = 5
 #: An entry of the index has up to so many words of an item; a passage twice as many, and passages
 #: begin every ENTRY words, so that each run of ENTRY words lies whole in a passage.
 ENTRY = 32
+#: One changed word takes five shingles, which a part of fewer words can't spare.
+SHORT = 30
+#: Words that may be added within a short part.
+SLACK = 2
 
 
 def shingles(words: list[str]) -> set[tuple[str, ...]]:
@@ -31,6 +36,21 @@ def shingles(words: list[str]) -> set[tuple[str, ...]]:
     return {tuple(words[i : i + SHINGLE]) for i in range(max(1, len(words) - SHINGLE + 1))} if words else set()
 
 
+def words_in_order(part: list[str], words: list[str], places: dict[str, list[int]]) -> float:
+    """The share of a part's words that stand in their order at one place of a text.
+
+    The place is where most of them are as far apart as in the part. ``places`` has the positions of
+    each word in ``words``.
+    """
+    starts = Counter(at - i for i, word in enumerate(part) for at in places.get(word, ()))
+    if not starts:
+        return 0.0
+    start = max(starts, key=lambda at: (starts[at], -at))
+    found = words[max(0, start - SLACK) : start + len(part) + SLACK]
+    blocks = SequenceMatcher(None, part, found, autojunk=False).get_matching_blocks()
+    return sum(block.size for block in blocks) / len(part)
+
+
 @dataclass
 class Postings:
     """Entries that hold a term, in ascending order, their weights, and the largest per block."""
@@ -54,13 +74,13 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75):
         self.item_of: list[int] = []
         terms: list[Counter] = []
-        self.parts: dict[int, tuple[set, set]] = {}
+        self.parts: dict[int, tuple[list[str], list[str]]] = {}
         for item, text in items:
             words = WORDS.findall((text or "").lower())
             if len(words) < 2:
                 continue
             cut = len(words) - max(1, len(words) // 4)
-            self.parts[item] = shingles(words[:cut]), shingles(words[cut:])
+            self.parts[item] = words[:cut], words[cut:]
             pieces = math.ceil(len(words) / ENTRY)
             size = math.ceil(len(words) / pieces)
             for start in range(0, len(words) - 1, size):
@@ -145,15 +165,21 @@ class ItemIndex:
         if not best:
             return []
         own, out = shingles(words), []
+        places: dict[str, list[int]] = defaultdict(list)
+        for at, word in enumerate(words):
+            places[word].append(at)
         # A short answer is one shingle of its own length.
         shorter: dict[int, set] = {SHINGLE: own}
         for item, score in sorted(best.items()):
             shares = []
             for part in self.parts[item]:
-                size = len(next(iter(part)))
+                wanted, size = shingles(part), min(SHINGLE, len(part))
                 if size not in shorter:
                     shorter[size] = set(zip(*(words[i:] for i in range(size))))
-                shares.append(len(part & shorter[size]) / len(part))
+                share = len(wanted & shorter[size]) / len(wanted)
+                if share < overlap and len(part) < SHORT:
+                    share = max(share, words_in_order(part, words, places))
+                shares.append(share)
             if min(shares) >= overlap:
                 out.append((item, score, *shares))
         return out
@@ -175,7 +201,8 @@ def find_leaks(
 
     ``benchmark`` has item_id and text; the last quarter of an item's words counts as its answer,
     the rest as its question, and each must be in the document by ``overlap`` of its five-word
-    shingles. Items of fewer than two words are never found, nor is anything in NULL or empty
+    shingles. A part of fewer than 30 words may also be there by the same share of its words, in
+    order and in one place, so that a changed word doesn't hide it. Items of fewer than two words are never found, nor is anything in NULL or empty
     texts. A large benchmark is indexed in parts, each sent to the tasks in turn.
     """
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"

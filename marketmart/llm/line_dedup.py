@@ -58,14 +58,14 @@ def remove_shared_lines(documents: DataFrame, min_sites: int = 10) -> DataFrame:
     lines = stored(_lines(documents), "lines")
     shared = shared_lines(lines, min_sites).select("line_hash")
     # Repeated rows have the same lines, so a set of places holds for each of them.
-    found = lines.join(shared, "line_hash").groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places"))
-    found = found.select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), "places")
-    same = documents["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(documents["text"]) == found["found_hash"])
+    found = lines.join(shared, "line_hash").groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("_places"))
+    found = found.select(F.col("doc_id").alias("_found_id"), F.col("text_hash").alias("_found_hash"), "_places")
+    same = documents["doc_id"].eqNullSafe(found["_found_id"]) & (F.xxhash64(documents["text"]) == found["_found_hash"])
     joined = documents.join(found, same, "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("places", place))
-    cut = F.col("places").isNotNull() & F.exists(kept, lambda line: line.rlike(r"\S"))
-    changed = {"text": F.when(cut, F.array_join(kept, "\n")).otherwise(F.col("text"))}
-    out = joined.withColumns(changed)
+    kept = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("_places", place))
+    cut = F.col("_places").isNotNull() & F.exists(kept, lambda line: line.rlike(r"\S"))
+    text = F.array_join(kept, "\n")
+    changed = {"text": F.when(cut, text).otherwise(F.col("text"))}
     if "n_chars" in documents.columns:
-        out = out.withColumn("n_chars", F.when(cut, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return out.select(*documents.columns)
+        changed["n_chars"] = F.when(cut, F.length(text).cast("long")).otherwise(F.col("n_chars"))
+    return joined.withColumns(changed).select(*documents.columns)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmart.operators.keys import assign_keys
-from marketmart.operators.maintenance import update_from
+from marketmart.operators.maintenance import add_columns, update_from, update_where
 
 OPEN_END = date(9999, 12, 31)
 
@@ -48,13 +48,8 @@ def scd1_apply(
 
 def scd2_init(dim: DataFrame, as_of, open_end=OPEN_END) -> DataFrame:
     """Every row becomes the current version, valid from ``as_of`` to ``open_end``."""
-    return dim.withColumns(
-        {
-            "valid_from": F.lit(as_of).cast("date"),
-            "valid_to": F.lit(open_end).cast("date"),
-            "is_current": F.lit(True),
-        }
-    )
+    widened = add_columns(dim, {"valid_from": ("date", None), "valid_to": ("date", None), "is_current": ("boolean", True)})
+    return update_where(widened, {"valid_from": F.lit(as_of).cast("date"), "valid_to": F.lit(open_end).cast("date")})
 
 
 def scd2_apply_changes(

@@ -63,6 +63,16 @@ def build_time_dim(spark: SparkSession, start: str = CALENDAR_START, end: str =
     )
 
 
+def build_trading_calendar(time_dim: DataFrame, prices: DataFrame) -> DataFrame:
+    """The calendar with the tickers that have a price row on each day, and their volume.
+
+    Every day of the calendar is kept, so weekends, holidays and days missing from the feed show as 0
+    tickers.
+    """
+    traded = prices.groupBy(F.col("trade_date").alias("date")).agg(F.count("*").alias("tickers"), F.sum("volume").alias("total_volume"))
+    return time_dim.join(traded, "date", "left").select(*time_dim.columns, F.coalesce("tickers", F.lit(0)).cast("long").alias("tickers"), "total_volume")
+
+
 def _in_calendar(date, start: str, end: str):
     return date.between(F.lit(start).cast("date"), F.lit(end).cast("date"))
 
@@ -247,6 +257,11 @@ def _fact_prices(inputs: Inputs) -> DataFrame:
     return inputs.prices_with("open", "close", "volume")
 
 
+def trading_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar dimension with how much of the market traded on each day."""
+    return build_trading_calendar(build_time_dim(spark), Inputs(spark, source_dir).prices_with("volume"))
+
+
 def stock_performance_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the daily stock performance fact, partitioned by year."""
     inputs = Inputs(spark, source_dir)

@@ -9,6 +9,11 @@ Most words of a toxic document are ordinary, and groups of copies repeat their w
 toxic dictionary is trained on the windows around marks: words that toxic documents use in many
 more different contexts than ordinary ones do. The ordinary side has the same windows with their
 marks blanked out, so that the ordinary words around a mark save nothing.
+
+Every word of a text lies in one window, and every window is compressed with both. Many words share
+their endings, which say nothing of what they mean. So the gap between two words is written in three
+bytes, of which the first differs between texts and dictionaries: a match can run over the beginning
+of a word, but not over its end.
 """
 
 from __future__ import annotations
@@ -27,11 +32,15 @@ from pyspark.sql import functions as F
 from marketmart.llm.common import Columns, map_rows, unit_hash
 
 WORDS = re.compile(r"\w+")
+#: The gap between two words, in a text and in a dictionary.
+GAP, DICTIONARY_GAP = b"\3\1\2", b"\4\1\2"
 #: The shortest match that the compressor may use, in bytes.
-MATCH = 5
-#: Letters of a word's beginning that fill a match after the space before it.
-STEM = MATCH - 1
-#: Neighbours of a word on either side that belong to its window.
+MATCH = 6
+#: Letters of a word's beginning that fill a match after the gap before it.
+STEM = MATCH - 2
+#: Words of a window.
+WINDOW = 8
+#: Neighbours of a word on either side that train the toxic dictionary with it.
 REACH = 3
 #: At most so many windows of one document, spread over its text, train the toxic dictionary.
 WINDOWS_PER_DOCUMENT = 20
@@ -58,35 +67,34 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     )
     if not dictionary:
         return zstandard.ZstdCompressor(compression_params=parameters)
-    data = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    data = zstandard.ZstdCompressionDict(dictionary.replace(b" ", DICTIONARY_GAP), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     data.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=data, compression_params=parameters)
 
 
+def _written(words: list[str]) -> bytes:
+    """Lower-case words as the dictionaries know them, with their beginnings in capitals."""
+    return f" {' '.join([word[:STEM].upper() + word[STEM:] for word in words])} ".encode("utf-8", "replace")
+
+
 def _around(words: list[str], i: int) -> bytes:
-    """The window of a word: the word with up to ``REACH`` neighbours on either side."""
-    return f" {' '.join(words[max(0, i - REACH) : i + REACH + 1])} ".encode("utf-8", "replace")
+    """A word with up to ``REACH`` neighbours on either side."""
+    return _written(words[max(0, i - REACH) : i + REACH + 1])
 
 
 class Windows:
-    """Counts a text's windows that the toxic dictionary shortens, and the bytes it saves.
-
-    Only windows of words that begin like a mark are looked at. Endings are shared by many
-    words, so a match with the ending of a mark says nothing.
-    """
+    """Counts a text's windows that the toxic dictionary shortens, and the bytes it saves."""
 
     def __init__(self, ordinary: bytes, toxic: bytes, blanked: bytes):
         self.plain, self.both = _compressor(blanked + ordinary), _compressor(toxic + ordinary)
-        pairs = zip(toxic.split(b" "), blanked.split(b" "))
-        self.beginnings = {mark.decode("utf-8", "ignore")[:STEM] for mark, blank in pairs if mark != blank}
 
     def measure(self, text: str | None) -> tuple[int, int, int]:
         """Windows made shorter, bytes saved, words."""
         words = WORDS.findall((text or "").lower())
-        beginnings, shorter, saved = self.beginnings, 0, 0
-        for i in [i for i, word in enumerate(words) if word[:STEM] in beginnings]:
-            window = _around(words, i)
-            gain = len(self.plain.compress(window)) - len(self.both.compress(window))
+        plain, both, shorter, saved = self.plain.compress, self.both.compress, 0, 0
+        for i in range(0, len(words), WINDOW):
+            window = _written(words[i : i + WINDOW]).replace(b" ", GAP)
+            gain = len(plain(window)) - len(both(window))
             if gain > 0:
                 shorter, saved = shorter + 1, saved + gain
         return shorter, saved, len(words)
@@ -101,11 +109,15 @@ def _train_dictionary(samples: list[bytes], size: int) -> bytes:
 
 
 def _without_marks(dictionary: bytes, marks: set[str]) -> bytes:
-    """The dictionary with every mark, and every word that begins with one, blanked out in place."""
+    """The dictionary with the beginnings of marks, and of words that begin like one, blanked out in place.
+
+    The rest of such a word stays, as ordinary words may hold the same letters further in.
+    """
 
     def blank(data: bytes) -> bytes:
         word = data.decode("utf-8", "ignore")
-        return bytes(len(data)) if word in marks or word[:STEM] in marks else data
+        size = len(word[:STEM].encode())
+        return bytes(size) + data[size:] if word.lower() in marks or word[:STEM].lower() in marks else data
 
     return b" ".join(map(blank, dictionary.split(b" ")))
 
@@ -190,13 +202,13 @@ def fit_toxicity(
             for doc_id, text in zip(rows["doc_id"], rows["text"]):
                 words = WORDS.findall((text or "").lower())
                 start = zlib.crc32(str(doc_id).encode()) % max(1, len(words) - 100)
-                out.append(" ".join(words[start : start + 120]))
+                out.append(_written(words[start : start + 120]))
             return {"passage": out}
 
         return apply
 
-    ordinary = map_rows(sample.filter("toxic = 0"), passages, "passage string").collect()
-    plain = _train_dictionary([f" {row.passage} ".encode("utf-8", "replace") for row in sorted(ordinary)], 16384)
+    ordinary = map_rows(sample.filter("toxic = 0"), passages, "passage binary").collect()
+    plain = _train_dictionary(sorted(bytes(row.passage) for row in ordinary), 16384)
 
     def marked():
         def apply(rows: Columns) -> Columns:

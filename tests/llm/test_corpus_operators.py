@@ -183,6 +183,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r.doc_id for r in toxicity.keep_ordinary(docs, model).collect()} == {i for i, r in found.items() if r.score < 0.5}
 
 
+def test_only_beginnings_of_marks_shorten_a_window():
+    # Invented words stand for insults.
+    toxic = toxicity._written("they grumbolting again and grumbolter never".split())
+    windows = toxicity.Windows(b"", toxic, toxicity._without_marks(toxic, {"grum"}))
+    calm = " ".join(f"day{i}" for i in range(40))
+    shorter, saved, words = windows.measure(f"{calm} grumbolted {calm}")
+    assert (shorter, words) == (1, 81) and saved > 0
+    assert windows.measure(f"{calm} embolting xgrumbolter {calm}") == (0, 0, 82)
+    assert windows.measure(None) == (0, 0, 0)
+
+
 def test_toxic_words_with_ordinary_endings(spark):
     """Toxic words are told by their beginnings, though ordinary words share all their endings."""
     chance = random.Random(13)

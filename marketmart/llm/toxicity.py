@@ -29,7 +29,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmart.llm.common import Columns, map_rows, unit_hash
+from marketmart.llm.common import Columns, map_rows, stored, unit_hash
 
 WORDS = re.compile(r"\w+")
 #: The gap between two words, in a text and in a dictionary.
@@ -160,6 +160,7 @@ def fit_toxicity(
     drawn = labels.filter(unit_hash(F.col("doc_id")) < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]))
     # The draw is bounded, so its ids are small enough to send to every task.
     sample = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "toxic", "text")
+    sample = stored(sample, "toxicity_sample")
 
     def pairs():
         def apply(rows: Columns) -> Columns:
@@ -180,6 +181,7 @@ def fit_toxicity(
     words = contexts.groupBy("word").agg(
         F.count_if(F.col("toxic") == 1).alias("a"), F.count_if(F.col("toxic") == 0).alias("b")
     )
+    words = stored(words, "toxicity_words")
     total = words.agg(F.sum("a").alias("a"), F.sum("b").alias("b")).first()
     if not total.a or not total.b:
         return ToxicityModel(b"", b"", b"", (math.log((sizes[1] + 1) / (sizes[0] + 1)), 0.0, 0.0, 0.0))

@@ -71,10 +71,10 @@ def impact(open_price, close_price, high_move: float = HIGH_MOVE, moderate_move:
     )
 
 
-def significant_moves(prices: DataFrame, min_move: float = MIN_MOVE, high_move: float = HIGH_MOVE) -> DataFrame:
-    """Unnumbered events: ticker-days whose open-to-close move exceeds ``min_move``."""
+def event_values(high_move: float = HIGH_MOVE) -> list[Column]:
+    """The columns of an event, but for its number, from those of a price row."""
     o, c = F.col("open"), F.col("close")
-    return prices.filter(is_significant(o, c, min_move)).select(
+    return [
         F.col("trade_date").alias("event_date"),
         F.col("symbol").alias("event_name"),
         F.lit(EVENT_TYPE).alias("event_type"),
@@ -83,7 +83,12 @@ def significant_moves(prices: DataFrame, min_move: float = MIN_MOVE, high_move:
         o.alias("open_price"),
         c.alias("close_price"),
         F.abs(c - o).alias("absolute_change"),
-    )
+    ]
+
+
+def significant_moves(prices: DataFrame, min_move: float = MIN_MOVE, high_move: float = HIGH_MOVE) -> DataFrame:
+    """Unnumbered events: ticker-days whose open-to-close move exceeds ``min_move``."""
+    return prices.filter(is_significant(F.col("open"), F.col("close"), min_move)).select(*event_values(high_move))
 
 
 def build_price_event_dim(prices: DataFrame, min_move: float = MIN_MOVE, high_move: float = HIGH_MOVE) -> DataFrame:

@@ -133,9 +133,12 @@ def build_vwap_by_symbol(fact: DataFrame) -> DataFrame:
     return symbol_volume_stats(fact).select("symbol", "vwap")
 
 
-def build_price_fact(fact: DataFrame) -> DataFrame:
-    """The fact with both whole-history figures from a single aggregation."""
-    return fact.join(symbol_volume_stats(fact), "symbol", "left").select(*FULL_FACT_COLUMNS)
+def build_price_fact(fact: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """The fact with both whole-history figures from a single aggregation.
+
+    ``rows`` are those of the fact before they were numbered, which are cheaper to aggregate.
+    """
+    return fact.join(symbol_volume_stats(fact if rows is None else rows), "symbol", "left").select(*FULL_FACT_COLUMNS)
 
 
 def build_full_price_fact(prices: DataFrame, companies: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from marketmart.sources.readers import (
     current_prices,
     date_series,
     labor_rows,
+    latest_records,
     parse_iso_date,
     price_quarantine,
     read_company_profiles,
@@ -38,6 +39,7 @@ __all__ = [
     "current_prices",
     "date_series",
     "labor_rows",
+    "latest_records",
     "parse_iso_date",
     "price_quarantine",
     "read_company_profiles",

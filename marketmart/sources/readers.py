@@ -120,6 +120,12 @@ def clean_prices(df: DataFrame) -> DataFrame:
     return df.withColumns(fixes)
 
 
+def latest_records(records: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per key, the latest ``ingested_at`` and the ``values`` of the record that has it."""
+    latest = [F.max_by(c, "ingested_at").alias(c) for c in values]
+    return records.groupBy(*keys).agg(F.max("ingested_at").alias("ingested_at"), *latest)
+
+
 def current_prices(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``(symbol, trade_date)``: the valid record with the latest ``ingested_at``.
 
@@ -133,15 +139,8 @@ def current_prices(raw: DataFrame, columns: Sequence[str] | None = None) -> Data
     look inside the aggregated struct, naming the columns is what keeps the scan narrow.
     """
     wanted = list(PRICE_VALUE_COLUMNS) + ["volume"] if columns is None else list(columns)
-    values = ["ingested_at", *[c for c in (*PRICE_VALUE_COLUMNS, "volume") if c in wanted]]
-    out = (
-        valid_price_records(raw)
-        .groupBy("symbol", "trade_date")
-        .agg(
-            F.max("ingested_at").alias("ingested_at"),
-            *[F.max_by(c, "ingested_at").alias(c) for c in values[1:]],
-        )
-    )
+    values = [c for c in (*PRICE_VALUE_COLUMNS, "volume") if c in wanted]
+    out = latest_records(valid_price_records(raw), ["symbol", "trade_date"], values)
     return clean_prices(out).select(*[c for c in CURRENT_PRICES.fieldNames() if c in out.columns])
 
 

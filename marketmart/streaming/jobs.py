@@ -54,7 +54,7 @@ def state_dir(spark: SparkSession, base: str, files: DataFrame) -> str:
         else:
             number += 1
     files.withColumn("state", F.lit(number)).write.mode("append").parquet(log)
-    return f"{base}/state-{number}"
+    return f"{base}/logs-{number}"
 
 
 def run_pipeline(spark: SparkSession, source_dir: str, job: str, outputs=()) -> PriceFeedPipeline:

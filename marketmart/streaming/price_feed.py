@@ -2,15 +2,15 @@
 
 One streaming query reads the feed once, in arrival order, in any number of micro-batches.
 
-* **State.** A streaming aggregation keeps, per ``(symbol, trade_date)``, the record with the
-  latest ``ingested_at`` (``max_by`` of each value, a fixed-width hash-aggregate state). Spark checkpoints
-  that state and the source offsets, so a restart resumes exactly where the last committed batch
-  ended: no record is lost or counted twice, whatever the batch boundaries.
-* **Outputs.** In update mode every micro-batch yields the new current record of each ticker-day
-  it touched. ``foreachBatch`` appends those to logs under ``root``; each reader reduces a log to
-  its final table. A batch replayed after a crash appends identical rows again, and each reader
-  is immune to that, as latest-wins reductions ignore copies.
-  - ``current_prices/``: the current records, partitioned by trade month; latest
+* **State.** The logs below are the only state. Spark checkpoints which files of the feed a batch has
+  read, so a restart resumes exactly where the last committed batch ended: no record is lost or
+  counted twice, whatever the batch boundaries. A batch costs what its own records and the months
+  they touch cost, however long the feed has run.
+* **Outputs.** ``foreachBatch`` reduces the records of a micro-batch to the latest of each ticker-day and
+  appends those to logs under ``root``; each reader reduces a log to its final table. A late record
+  may be older than one in the log, and a batch replayed after a crash appends identical rows again.
+  Each reader is immune to both, as the latest arrival wins and copies don't count.
+  - ``current_prices/``: the current records, partitioned by trade month, with few files each; latest
     ``ingested_at`` per key wins. A batch reads back only the months it touched.
   - ``events/``: per touched key, its event (or a marker that it has none); latest wins.
   - ``month_partials/``: sums and counts per ticker and month of the fact. The ticker-months that a
@@ -18,8 +18,8 @@ One streaming query reads the feed once, in arrival order, in any number of micr
     ticker-month wins. VWAP and monthly volumes add up from them, without reading prices.
   - ``month_runs/``: runs of significant moves per ticker and month, kept in the same way. Episodes
     join them across months.
-  - ``fact/``: rows of the stock performance fact; a key keeps the id of its first batch. Mean
-    volume and VWAP are aggregated when it is read.
+  - ``fact_ids/``: the id in the stock performance fact of each ticker-day, which keeps that of its first
+    batch. The fact takes its values from the current prices when it is read.
 * **Quarantine.** A second query appends records with an unparseable trade date to a Parquet
   file sink, whose commit log makes it exactly-once.
 
@@ -43,7 +43,7 @@ from marketmart.plans import facts as fact_plans
 from marketmart.plans import months as month_plans
 from marketmart.sources.schemas import CURRENT_PRICES, PRICE_VALUE_COLUMNS, STOCK_PRICES
 
-_VALUES = ["ingested_at", *PRICE_VALUE_COLUMNS, "volume"]
+_VALUES = [*PRICE_VALUE_COLUMNS, "volume"]
 # Logs kept besides the current prices and the quarantine, which are always kept.
 OUTPUTS = ("events", "month_partials", "month_runs", "fact")
 _KEY = ["symbol", "trade_date"]
@@ -126,16 +126,7 @@ class PriceFeedPipeline:
 
     def start_queries(self, feed: DataFrame, available_now: bool = True, processing_time: str | None = None):
         """Start the upsert query and the quarantine query; return both."""
-        parsed = feed.withColumn("trade_date", sources.parse_iso_date(F.col("trade_date")))
-        latest = (
-            parsed.filter(F.col("trade_date").isNotNull())
-            .groupBy(*_KEY)
-            .agg(
-                F.max("ingested_at").alias("ingested_at"),
-                *[F.max_by(c, "ingested_at").alias(c) for c in _VALUES[1:]],
-            )
-        )
-        upsert = latest.writeStream.outputMode("update").foreachBatch(self.process_batch)
+        upsert = sources.valid_price_records(feed).writeStream.foreachBatch(self.process_batch)
         upsert = upsert.option("checkpointLocation", self._path("_checkpoints/upsert"))
         rejected = sources.price_quarantine(feed)
         quarantine = (
@@ -162,32 +153,27 @@ class PriceFeedPipeline:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Append the outputs of one micro-batch.
 
-        ``batch`` holds, for each ticker-day the micro-batch touched, its current record:
-        ``symbol, trade_date, ingested_at`` and the price and volume columns.
+        ``batch`` holds price records with a valid date: ``symbol, trade_date, ingested_at`` and the price
+        and volume columns. Each output reduces them anew with only the columns that it needs.
         """
-        current = sources.clean_prices(batch.select(*_KEY, *_VALUES)).withColumn(
-            "batch_id", F.lit(batch_id).cast("long")
-        )
-        current = current.persist()
-        try:
-            if current.isEmpty():
-                return
-            self._append(
-                current.withColumn("trade_month", _month_number(F.col("trade_date"))), "current_prices", ["trade_month"]
-            )
-            if "events" in self.outputs:
-                self._append_events(current)
-            if "month_partials" in self.outputs:
-                rows = self._fact_rows(self._touched_months(current, batch_id))
-                rows = rows.select("symbol", F.col("trade_date").alias("date"), F.col("open").alias("opening_price"), "volume")
-                self._append_months(month_plans.build_ticker_month_partials(rows), "month_partials", batch_id)
-            if "month_runs" in self.outputs:
-                runs = month_plans.build_month_runs(self._touched_months(current, batch_id))
-                self._append_months(runs, "month_runs", batch_id)
-            if "fact" in self.outputs:
-                self._append_fact(self._fact_rows(current), batch_id)
-        finally:
-            current.unpersist()
+        if batch.isEmpty():
+            return
+        current = sources.clean_prices(sources.latest_records(batch, _KEY, _VALUES))
+        current = current.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        by_month = current.withColumn("trade_month", _month_number(F.col("trade_date")))
+        # Dealt out by month, as otherwise every task writes a file for each month.
+        self._append(by_month.hint("rebalance", "trade_month"), "current_prices", ["trade_month"])
+        if "events" in self.outputs:
+            self._append_events(current)
+        if "month_partials" in self.outputs:
+            rows = self._fact_rows(self._touched_months(batch, batch_id, ["open", "volume"]))
+            rows = rows.select("symbol", F.col("trade_date").alias("date"), F.col("open").alias("opening_price"), "volume")
+            self._append_months(month_plans.build_ticker_month_partials(rows), "month_partials", batch_id)
+        if "month_runs" in self.outputs:
+            runs = month_plans.build_month_runs(self._touched_months(batch, batch_id, ["open", "close"]))
+            self._append_months(runs, "month_runs", batch_id)
+        if "fact" in self.outputs:
+            self._append_fact_ids(batch.select(*_KEY).distinct(), batch_id)
 
     def _append(self, df: DataFrame, name: str, partition_by=None) -> None:
         writer = df.write.mode("append").format("parquet")
@@ -204,20 +190,17 @@ class PriceFeedPipeline:
         return rows.join(names, "symbol")
 
     def _append_events(self, current: DataFrame) -> None:
-        moves = event_plans.significant_moves(current)
-        flagged = current.select(
-            F.col("symbol").alias("event_name"), F.col("trade_date").alias("event_date"), "ingested_at", "batch_id"
-        ).join(moves.withColumn("is_event", F.lit(True)), ["event_name", "event_date"], "left")
-        self._append(flagged.withColumn("is_event", F.coalesce("is_event", F.lit(False))), "events")
+        is_event = event_plans.is_significant(F.col("open"), F.col("close")).alias("is_event")
+        self._append(current.select(*event_plans.event_values(), "ingested_at", "batch_id", is_event), "events")
 
-    def _touched_months(self, current: DataFrame, batch_id: int) -> DataFrame:
+    def _touched_months(self, batch: DataFrame, batch_id: int, values: list[str]) -> DataFrame:
         """The current prices of every ticker-month that a batch touched."""
-        months = current.select(_month_number(F.col("trade_date"))).distinct().collect()  # one value per calendar month
+        touched = batch.select("symbol", _month_number(F.col("trade_date")).alias("trade_month")).distinct()
+        months = touched.select("trade_month").distinct().collect()  # one value per calendar month
         log = self.spark.read.parquet(self._path("current_prices")).filter(F.col("trade_month").isin([row[0] for row in months]))
-        touched = current.select("symbol", _month_number(F.col("trade_date")).alias("trade_month")).distinct()
         # A batch that is run again doesn't see later ones.
         rows = log.filter(F.col("batch_id") <= batch_id).join(touched, ["symbol", "trade_month"], "left_semi")
-        return _latest_by_key(rows.drop("trade_month", "batch_id"), _KEY, "ingested_at")
+        return sources.latest_records(rows, ["symbol", "trade_month", "trade_date"], values).drop("trade_month")
 
     def _append_months(self, months: DataFrame, name: str, batch_id: int) -> None:
         values = [c for c in months.columns if c not in month_plans.MONTH]
@@ -228,22 +211,9 @@ class PriceFeedPipeline:
         log = self.spark.read.parquet(self._path(name))
         return log.groupBy(*month_plans.MONTH).agg(F.max_by("month", "batch_id").alias("month")).select(*month_plans.MONTH, "month.*")
 
-    def _append_fact(self, new_facts: DataFrame, batch_id: int) -> None:
-        rows = new_facts.select(
-            "symbol",
-            "long_name",
-            F.col("trade_date").alias("date"),
-            F.col("open").alias("opening_price"),
-            F.col("close").alias("closing_price"),
-            (F.col("close") - F.col("open")).alias("price_change"),
-            fact_plans.percent_change(F.col("open"), F.col("close")).alias("price_change_pct"),
-            "volume",
-            "ingested_at",
-        )
-        keyed = assign_keys(
-            rows, "fact_id", ["date", "symbol"], start=batch_id * _BATCH_ID_SPAN + 1, materialize_input=False
-        )
-        self._append(keyed.withColumn("batch_id", F.lit(batch_id).cast("long")), "fact")
+    def _append_fact_ids(self, days: DataFrame, batch_id: int) -> None:
+        start = batch_id * _BATCH_ID_SPAN + 1
+        self._append(assign_keys(days, "fact_id", ["trade_date", "symbol"], start=start, materialize_input=False), "fact_ids")
 
     # ------------------------------------------------------------------------------------------
     # Reading the maintained tables
@@ -256,7 +226,8 @@ class PriceFeedPipeline:
         """One row per ticker-day: the record with the latest arrival time."""
         if not self._exists("current_prices"):
             return self.spark.createDataFrame([], CURRENT_PRICES)
-        return self._reduced("current_prices", _KEY).select(*CURRENT_PRICES.fieldNames())
+        log = self.spark.read.parquet(self._path("current_prices"))
+        return sources.latest_records(log, _KEY, _VALUES).select(*CURRENT_PRICES.fieldNames())
 
     def quarantine(self) -> DataFrame:
         """Records rejected for an unparseable trade date (the file sink's committed files)."""
@@ -297,11 +268,12 @@ class PriceFeedPipeline:
 
         Each ticker-day takes its latest values and keeps the id it was first written with.
         """
-        if not self._exists("fact"):
+        if not self._exists("fact_ids"):
             prices = self.current_prices()
             return fact_plans.build_price_fact(fact_plans.build_stock_performance_fact(prices, self.companies))
-        keys = ["symbol", "date"]
-        log = self.spark.read.parquet(self._path("fact"))
-        first = log.groupBy(*keys).agg(F.min("fact_id").alias("first_id"))
-        rows = self._reduced("fact", keys).join(first, keys).withColumn("fact_id", F.col("first_id")).select(*fact_plans.FACT_COLUMNS)
-        return fact_plans.build_price_fact(rows)
+        log = self.spark.read.parquet(self._path("current_prices"))
+        prices = sources.latest_records(log, _KEY, ["open", "close", "volume"])
+        rows = fact_plans.fact_rows(prices, self.companies, self.start, self.end)
+        ids = self.spark.read.parquet(self._path("fact_ids")).withColumnRenamed("trade_date", "date")
+        ids = ids.groupBy("symbol", "date").agg(F.min("fact_id").alias("fact_id"))
+        return fact_plans.build_price_fact(rows.join(ids, ["symbol", "date"]), rows)

@@ -93,6 +93,14 @@ def test_replayed_batch_changes_nothing(spark, small_dir, scratch):
         assert not diff_rows(_rows(getattr(pipeline, name)()), rows_before), name
 
 
+def test_batch_writes_one_file_for_each_small_month(spark, small_dir, scratch):
+    inputs = Inputs(spark, small_dir)
+    pipeline = PriceFeedPipeline(spark, os.path.join(scratch, "files"), inputs.companies, outputs=[])
+    pipeline.process_batch(inputs.prices.repartition(6), 0)
+    log = spark.read.parquet(os.path.join(pipeline.root, "current_prices"))
+    assert len(log.inputFiles()) == log.select("trade_month").distinct().count()
+
+
 def _feed_row(symbol, day, price, volume, arrived):
     moment = dt.datetime(2024, 1, arrived)
     return (symbol, day, price, price, price, price, price, volume, moment, "made-up-file")

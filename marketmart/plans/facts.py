@@ -141,15 +141,17 @@ def build_price_fact(fact: DataFrame, rows: DataFrame | None = None) -> DataFram
     return fact.join(symbol_volume_stats(fact if rows is None else rows), "symbol", "left").select(*FULL_FACT_COLUMNS)
 
 
-def build_full_price_fact(prices: DataFrame, companies: DataFrame) -> DataFrame:
+def build_full_price_fact(prices: DataFrame, companies: DataFrame, materialize_input: bool = True) -> DataFrame:
     """The numbered fact with both whole-history figures.
 
-    The rows are computed and stored once. The figures are aggregated from them before they are
-    numbered, so the rows themselves are shuffled once, by date.
+    The rows are computed and stored once, or not at all with ``materialize_input=False``, which suits
+    prices read from a stored table. The figures are aggregated from them before they are numbered, so
+    the rows themselves are shuffled once, by date.
     """
-    rows = materialize(fact_rows(prices, companies))
-    numbered = assign_keys(rows, "fact_id", ["date", "symbol"], materialize_input=False)
-    return numbered.join(symbol_volume_stats(rows), "symbol", "left").select(*FULL_FACT_COLUMNS)
+    rows = fact_rows(prices, companies)
+    if materialize_input:
+        rows = materialize(rows)
+    return build_price_fact(assign_keys(rows, "fact_id", ["date", "symbol"], materialize_input=False), rows)
 
 
 GRAINS = ("month", "quarter", "year")

@@ -149,7 +149,8 @@ def build_warehouse_tables(
             ("state_labor_dim", lambda: labor.build_state_labor_averages(labor_rows), None),
             ("economic_sector_dim", economic_sectors, None),
             ("exchange_dim", lambda: sectors.build_exchange_dim(companies), None),
-            ("current_prices", lambda: inputs.prices, {"trade_year": "year(trade_date)"}),
+            # Only what the price tables use, and as it comes: each of them reads all days.
+            ("current_prices", lambda: inputs.prices_with("open", "close", "volume").drop("ingested_at"), None),
         ]
     )
     prices = out.pop("current_prices", None)
@@ -160,7 +161,7 @@ def build_warehouse_tables(
             ("risk_factor_dim", lambda: events.build_risk_factor_dim(prices, companies), None),
             (
                 "stock_performance_fact",
-                lambda: facts.build_full_price_fact(prices, companies),
+                lambda: facts.build_full_price_fact(prices, companies, materialize_input=store is None),
                 facts.FACT_PARTITIONING,
             ),
         ]

@@ -5,7 +5,8 @@ import os
 import pytest
 
 from marketmart.plans import feeds, warehouse
-from marketmart.store import OUTPUT_DIR_SETTING
+from marketmart.plans.inputs import Inputs
+from marketmart.store import OUTPUT_DIR_SETTING, TableStore
 
 
 @pytest.fixture()
@@ -36,6 +37,14 @@ def test_warehouse_build_writes_every_table(spark, small_dir, output_root):
     assert counts["time_dim"] == 11323
 
 
+def test_warehouse_stores_of_the_prices_what_its_tables_use(spark, small_dir, output_root):
+    store = TableStore.for_job(spark, "narrow")
+    warehouse.build_warehouse_tables(Inputs(spark, small_dir), store, tables=["stock_performance_fact"])
+    prices = spark.read.parquet(store.path("current_prices"))
+    assert prices.columns == ["symbol", "trade_date", "open", "close", "volume"]
+    assert os.listdir(os.path.join(output_root, "marketmart")) == ["narrow"]  # no further copy of the fact
+
+
 def test_price_load_is_partitioned_and_repeatable(spark, small_dir, output_root):
     first = sorted(map(tuple, feeds.load_stock_prices(spark, small_dir).collect()))
     second = sorted(map(tuple, feeds.load_stock_prices(spark, small_dir).collect()))

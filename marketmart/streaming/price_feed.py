@@ -18,7 +18,7 @@ One streaming query reads the feed once, in arrival order, in any number of micr
     ticker-month wins. VWAP and monthly volumes add up from them, without reading prices.
   - ``month_runs/``: runs of significant moves per ticker and month, kept in the same way. Episodes
     join them across months.
-  - ``fact_ids/``: the id in the stock performance fact of each ticker-day, which keeps that of its first
+  - ``fact_ids/``: the id of each row of the stock performance fact, which keeps that of its first
     batch. The fact takes its values from the current prices when it is read.
 * **Quarantine.** A second query appends records with an unparseable trade date to a Parquet
   file sink, whose commit log makes it exactly-once.
@@ -173,7 +173,7 @@ class PriceFeedPipeline:
             runs = month_plans.build_month_runs(self._touched_months(batch, batch_id, ["open", "close"]))
             self._append_months(runs, "month_runs", batch_id)
         if "fact" in self.outputs:
-            self._append_fact_ids(batch.select(*_KEY).distinct(), batch_id)
+            self._append_fact_ids(self._fact_rows(batch.select(*_KEY).distinct()).select(*_KEY), batch_id)
 
     def _append(self, df: DataFrame, name: str, partition_by=None) -> None:
         writer = df.write.mode("append").format("parquet")

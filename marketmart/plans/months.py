@@ -17,10 +17,15 @@ from marketmart.plans.events import HIGH_MOVE, MIN_MOVE, is_significant, move_si
 MONTH = ["symbol", "month_start"]
 
 
+def _with_month(rows: DataFrame, date: str) -> DataFrame:
+    """``rows`` with the first day of the month of ``date``. Rows that have it keep how they are dealt out."""
+    return rows if "month_start" in rows.columns else rows.withColumn("month_start", F.trunc(date, "month"))
+
+
 def build_ticker_month_partials(fact: DataFrame) -> DataFrame:
     """Sums and counts of the fact per ticker and month."""
     weighted = F.col("volume").cast("double") * F.col("opening_price")
-    return fact.groupBy("symbol", F.trunc("date", "month").alias("month_start")).agg(
+    return _with_month(fact, "date").groupBy(*MONTH).agg(
         F.count("*").alias("fact_rows"),
         F.count("volume").alias("volume_rows"),
         F.sum("volume").alias("total_volume"),
@@ -48,11 +53,13 @@ def build_month_runs(prices: DataFrame, min_move: float = MIN_MOVE, high_move: f
     last run of no days, so every month has at least one.
     """
     o, c = F.col("open"), F.col("close")
-    days = prices.select("symbol", "trade_date", F.trunc("trade_date", "month").alias("month_start"), is_significant(o, c, min_move).alias("event"), move_size(o, c).alias("move"))
+    days = _with_month(prices, "trade_date").select(*MONTH, "trade_date", is_significant(o, c, min_move).alias("event"), move_size(o, c).alias("move"))
     month = Window.partitionBy(*MONTH)
     calm = F.count_if(~F.col("event"))
     # A run is the days with a move that follow the same number of days without.
     days = days.withColumns({"calm": calm.over(month.orderBy("trade_date")), "all_calm": calm.over(month)})
+    # Of the days without, only the last of a month matters from here on.
+    days = days.filter(F.col("event") | (F.col("calm") == F.col("all_calm")))
     moved = {c: F.when(F.col("event"), F.col(c)) for c in ("trade_date", "move")}
     runs = days.groupBy(*MONTH, "calm", "all_calm").agg(
         F.min(moved["trade_date"]).alias("start_date"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from marketmart.plans.inputs import Inputs
 from marketmart.sources import table_path
 from marketmart.store import lasting_dir
-from marketmart.streaming.price_feed import PriceFeedPipeline, has_table, read_feed_stream
+from marketmart.streaming.price_feed import OUTPUTS, PriceFeedPipeline, has_table, read_feed_stream
 
 FILE = ["path", "modificationTime", "length"]
 
@@ -58,11 +58,15 @@ def state_dir(spark: SparkSession, base: str, files: DataFrame) -> str:
 
 
 def run_pipeline(spark: SparkSession, source_dir: str, job: str, outputs=()) -> PriceFeedPipeline:
-    """Run the feed pipeline over the raw price table of ``source_dir``, keeping ``outputs``."""
+    """Run the feed pipeline over the raw price table of ``source_dir``, keeping ``outputs``.
+
+    The current prices have the columns that the outputs are built from, or all if there are none.
+    """
     path = table_path(source_dir, "stock_prices")
     files = feed_files(spark, path)
     root = state_dir(spark, lasting_dir(spark, job, source_dir), files)
-    pipeline = PriceFeedPipeline(spark, root, Inputs(spark, source_dir).companies, outputs=outputs)
+    kept = {"values": {c for name in outputs for c in OUTPUTS[name]}} if outputs else {}
+    pipeline = PriceFeedPipeline(spark, root, Inputs(spark, source_dir).companies, outputs=outputs, **kept)
     pipeline.run_available(open_feed(spark, path, files))
     return pipeline
 

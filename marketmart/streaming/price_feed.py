@@ -6,12 +6,13 @@ One streaming query reads the feed once, in arrival order, in any number of micr
   read, so a restart resumes exactly where the last committed batch ended: no record is lost or
   counted twice, whatever the batch boundaries. A batch costs what its own records and the months
   they touch cost, however long the feed has run.
-* **Outputs.** ``foreachBatch`` reduces the records of a micro-batch to the latest of each ticker-day and
-  appends those to logs under ``root``; each reader reduces a log to its final table. A late record
+* **Outputs.** ``foreachBatch`` appends what a micro-batch brings to logs under ``root``; each reader
+  reduces a log to its final table. A late record
   may be older than one in the log, and a batch replayed after a crash appends identical rows again.
   Each reader is immune to both, as the latest arrival wins and copies don't count.
-  - ``current_prices/``: the current records, partitioned by trade month, with few files each; latest
-    ``ingested_at`` per key wins. A batch reads back only the months it touched.
+  - ``current_prices/``: the valid records, partitioned by trade month, with few files each; latest
+    ``ingested_at`` per key wins. They are shuffled once, by month. A batch reads back only the months
+    it touched.
   - ``events/``: per touched key, its event (or a marker that it has none); latest wins.
   - ``month_partials/``: sums and counts per ticker and month of the fact. The ticker-months that a
     batch touched are computed again from the current prices of those months; the latest batch per
@@ -44,8 +45,14 @@ from marketmart.plans import months as month_plans
 from marketmart.sources.schemas import CURRENT_PRICES, PRICE_VALUE_COLUMNS, STOCK_PRICES
 
 _VALUES = [*PRICE_VALUE_COLUMNS, "volume"]
-# Logs kept besides the current prices and the quarantine, which are always kept.
-OUTPUTS = ("events", "month_partials", "month_runs", "fact")
+# Logs kept besides the current prices and the quarantine, which are always kept, and the price columns
+# that each is built from.
+OUTPUTS = {
+    "events": ["open", "close"],
+    "month_partials": ["open", "volume"],
+    "month_runs": ["open", "close"],
+    "fact": ["open", "close", "volume"],
+}
 _KEY = ["symbol", "trade_date"]
 # Ids of fact rows first written in batch b start at b * _BATCH_ID_SPAN + 1.
 _BATCH_ID_SPAN = 1 << 32
@@ -95,8 +102,9 @@ class PriceFeedPipeline:
     ``root`` holds the checkpoints and logs of one pipeline and must be on storage every executor
     and the driver can reach. ``companies`` (the static profiles) decides which tickers enter the
     fact; the calendar bounds are those of the batch fact. ``outputs`` names the logs to keep
-    besides the current prices and the quarantine; keep the same set across restarts of one
-    ``root``.
+    besides the current prices and the quarantine, and ``values`` the price columns of the current prices
+    (all by default), among which must be those of the outputs. Keep both the same across restarts of
+    one ``root``.
     """
 
     def __init__(
@@ -107,6 +115,7 @@ class PriceFeedPipeline:
         start: str = fact_plans.CALENDAR_START,
         end: str = fact_plans.CALENDAR_END,
         outputs: Iterable[str] = OUTPUTS,
+        values: Iterable[str] = _VALUES,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -116,7 +125,11 @@ class PriceFeedPipeline:
         self.outputs = set(outputs)
         unknown = self.outputs - set(OUTPUTS)
         if unknown:
-            raise ValueError(f"unknown outputs {sorted(unknown)}; choose from {OUTPUTS}")
+            raise ValueError(f"unknown outputs {sorted(unknown)}; choose from {list(OUTPUTS)}")
+        self.values = [c for c in _VALUES if c in set(values)]
+        missing = {c for name in self.outputs for c in OUTPUTS[name]} - set(self.values)
+        if missing:
+            raise ValueError(f"the outputs need {sorted(missing)} among the values")
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -154,24 +167,24 @@ class PriceFeedPipeline:
         """Append the outputs of one micro-batch.
 
         ``batch`` holds price records with a valid date: ``symbol, trade_date, ingested_at`` and the price
-        and volume columns. Each output reduces them anew with only the columns that it needs.
+        and volume columns. Each output reduces them with only the columns that it needs.
         """
         if batch.isEmpty():
             return
-        current = sources.clean_prices(sources.latest_records(batch, _KEY, _VALUES))
-        current = current.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        by_month = current.withColumn("trade_month", _month_number(F.col("trade_date")))
+        records = sources.clean_prices(batch.select(*_KEY, "ingested_at", *self.values))
+        records = records.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        by_month = records.withColumn("trade_month", _month_number(F.col("trade_date")))
         # Dealt out by month, as otherwise every task writes a file for each month.
         self._append(by_month.hint("rebalance", "trade_month"), "current_prices", ["trade_month"])
         if "events" in self.outputs:
-            self._append_events(current)
+            self._append_events(sources.latest_records(records, [*_KEY, "batch_id"], OUTPUTS["events"]))
         if "month_partials" in self.outputs:
-            rows = self._fact_rows(self._touched_months(batch, batch_id, ["open", "volume"]))
-            rows = rows.select("symbol", F.col("trade_date").alias("date"), F.col("open").alias("opening_price"), "volume")
+            rows = self._fact_rows(self._touched_months(batch, batch_id, OUTPUTS["month_partials"]))
+            rows = rows.select(*month_plans.MONTH, F.col("trade_date").alias("date"), F.col("open").alias("opening_price"), "volume")
             self._append_months(month_plans.build_ticker_month_partials(rows), "month_partials", batch_id)
         if "month_runs" in self.outputs:
-            runs = month_plans.build_month_runs(self._touched_months(batch, batch_id, ["open", "close"]))
-            self._append_months(runs, "month_runs", batch_id)
+            prices = self._touched_months(batch, batch_id, OUTPUTS["month_runs"])
+            self._append_months(month_plans.build_month_runs(prices), "month_runs", batch_id)
         if "fact" in self.outputs:
             self._append_fact_ids(self._fact_rows(batch.select(*_KEY).distinct()).select(*_KEY), batch_id)
 
@@ -194,13 +207,16 @@ class PriceFeedPipeline:
         self._append(current.select(*event_plans.event_values(), "ingested_at", "batch_id", is_event), "events")
 
     def _touched_months(self, batch: DataFrame, batch_id: int, values: list[str]) -> DataFrame:
-        """The current prices of every ticker-month that a batch touched."""
-        touched = batch.select("symbol", _month_number(F.col("trade_date")).alias("trade_month")).distinct()
-        months = touched.select("trade_month").distinct().collect()  # one value per calendar month
-        log = self.spark.read.parquet(self._path("current_prices")).filter(F.col("trade_month").isin([row[0] for row in months]))
+        """The current prices of every ticker-month that a batch touched, dealt out by ticker and month."""
+        months = batch.select(F.trunc("trade_date", "month")).distinct().collect()  # one value per calendar month
+        log = self.spark.read.parquet(self._path("current_prices")).filter(F.col("trade_month").isin([day.year * 100 + day.month for (day,) in months]))
         # A batch that is run again doesn't see later ones.
-        rows = log.filter(F.col("batch_id") <= batch_id).join(touched, ["symbol", "trade_month"], "left_semi")
-        return sources.latest_records(rows, ["symbol", "trade_month", "trade_date"], values).drop("trade_month")
+        rows = log.filter(F.col("batch_id") <= batch_id)
+        if batch_id > 0:  # the first batch touched all there is
+            touched = log.filter(F.col("batch_id") == batch_id).select("symbol", "trade_month").distinct()
+            rows = rows.join(touched, ["symbol", "trade_month"], "left_semi")
+        rows = rows.withColumn("month_start", F.trunc("trade_date", "month")).repartition(*month_plans.MONTH)
+        return sources.latest_records(rows, [*month_plans.MONTH, "trade_date"], values)
 
     def _append_months(self, months: DataFrame, name: str, batch_id: int) -> None:
         values = [c for c in months.columns if c not in month_plans.MONTH]
@@ -224,10 +240,11 @@ class PriceFeedPipeline:
 
     def current_prices(self) -> DataFrame:
         """One row per ticker-day: the record with the latest arrival time."""
+        columns = [c for c in CURRENT_PRICES.fieldNames() if c in {*_KEY, "ingested_at", *self.values}]
         if not self._exists("current_prices"):
-            return self.spark.createDataFrame([], CURRENT_PRICES)
+            return self.spark.createDataFrame([], CURRENT_PRICES).select(*columns)
         log = self.spark.read.parquet(self._path("current_prices"))
-        return sources.latest_records(log, _KEY, _VALUES).select(*CURRENT_PRICES.fieldNames())
+        return sources.latest_records(log, _KEY, self.values).select(*columns)
 
     def quarantine(self) -> DataFrame:
         """Records rejected for an unparseable trade date (the file sink's committed files)."""
@@ -272,7 +289,7 @@ class PriceFeedPipeline:
             prices = self.current_prices()
             return fact_plans.build_price_fact(fact_plans.build_stock_performance_fact(prices, self.companies))
         log = self.spark.read.parquet(self._path("current_prices"))
-        prices = sources.latest_records(log, _KEY, ["open", "close", "volume"])
+        prices = sources.latest_records(log, _KEY, OUTPUTS["fact"])
         rows = fact_plans.fact_rows(prices, self.companies, self.start, self.end)
         ids = self.spark.read.parquet(self._path("fact_ids")).withColumnRenamed("trade_date", "date")
         ids = ids.groupBy("symbol", "date").agg(F.min("fact_id").alias("fact_id"))

@@ -101,6 +101,22 @@ def test_batch_writes_one_file_for_each_small_month(spark, small_dir, scratch):
     assert len(log.inputFiles()) == log.select("trade_month").distinct().count()
 
 
+def test_months_of_a_batch_are_shuffled_once(spark, small_dir, scratch):
+    inputs = Inputs(spark, small_dir)
+    pipeline = PriceFeedPipeline(spark, os.path.join(scratch, "once"), inputs.companies, outputs=[])
+    pipeline.process_batch(inputs.prices, 0)
+    runs = months.build_month_runs(pipeline._touched_months(inputs.prices, 0, ["open", "close"]))
+    plan = runs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert not diff_rows(_rows(runs), _rows(months.build_month_runs(inputs.prices)))
+
+
+def test_job_stores_only_the_price_columns_that_it_uses(spark, small_dir):
+    pipeline = jobs.run_pipeline(spark, small_dir, "narrow_test", ["month_runs"])
+    assert pipeline.current_prices().columns == ["symbol", "trade_date", "open", "close", "ingested_at"]
+    assert not {"high", "low", "volume"} & set(spark.read.parquet(f"{pipeline.root}/current_prices").columns)
+
+
 def _feed_row(symbol, day, price, volume, arrived):
     moment = dt.datetime(2024, 1, arrived)
     return (symbol, day, price, price, price, price, price, volume, moment, "made-up-file")

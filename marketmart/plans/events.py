@@ -91,10 +91,17 @@ def significant_moves(prices: DataFrame, min_move: float = MIN_MOVE, high_move:
     return prices.filter(is_significant(F.col("open"), F.col("close"), min_move)).select(*event_values(high_move))
 
 
-def build_price_event_dim(prices: DataFrame, min_move: float = MIN_MOVE, high_move: float = HIGH_MOVE) -> DataFrame:
-    """Significant moves numbered by ticker, then date."""
-    events = significant_moves(prices, min_move, high_move)
-    return assign_keys(events, "event_id", ["event_name", "event_date"]).select(*EVENT_COLUMNS)
+def build_price_event_dim(
+    prices: DataFrame, min_move: float = MIN_MOVE, high_move: float = HIGH_MOVE, materialize_input: bool = True
+) -> DataFrame:
+    """Significant moves numbered by ticker, then date.
+
+    Their texts are added once they are numbered, so they aren't shuffled. ``materialize_input=False``
+    suits prices read from a stored table.
+    """
+    moves = prices.filter(is_significant(F.col("open"), F.col("close"), min_move)).select("symbol", "trade_date", "open", "close")
+    numbered = assign_keys(moves, "event_id", ["symbol", "trade_date"], materialize_input=materialize_input)
+    return numbered.select("event_id", *event_values(high_move)).select(*EVENT_COLUMNS)
 
 
 def move_volatility() -> Column:

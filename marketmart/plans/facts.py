@@ -77,10 +77,10 @@ def _in_calendar(date, start: str, end: str):
     return date.between(F.lit(start).cast("date"), F.lit(end).cast("date"))
 
 
-def fact_rows(
+def _known_days(
     prices: DataFrame, companies: DataFrame, start: str = CALENDAR_START, end: str = CALENDAR_END
 ) -> DataFrame:
-    """Unnumbered fact rows: known tickers inside the calendar.
+    """Days of known tickers inside the calendar, with prices and volume.
 
     The calendar is contiguous, so joining it equals a date-range filter, applied before the join.
     Spark broadcasts the company side, one row per ticker, if it is small enough.
@@ -93,12 +93,22 @@ def fact_rows(
         F.col("trade_date").alias("date"),
         F.col("open").alias("opening_price"),
         F.col("close").alias("closing_price"),
-        (F.col("close") - F.col("open")).alias("price_change"),
-        percent_change(F.col("open"), F.col("close")).alias("price_change_pct"),
         "volume",
     )
 
 
+def _with_changes(days: DataFrame) -> DataFrame:
+    o, c = F.col("opening_price"), F.col("closing_price")
+    return days.withColumns({"price_change": c - o, "price_change_pct": percent_change(o, c)})
+
+
+def fact_rows(
+    prices: DataFrame, companies: DataFrame, start: str = CALENDAR_START, end: str = CALENDAR_END
+) -> DataFrame:
+    """Unnumbered fact rows: known tickers inside the calendar."""
+    return _with_changes(_known_days(prices, companies, start, end)).select(*FACT_COLUMNS[1:])
+
+
 def build_stock_performance_fact(
     prices: DataFrame, companies: DataFrame, start: str = CALENDAR_START, end: str = CALENDAR_END
 ) -> DataFrame:
@@ -145,13 +155,16 @@ def build_full_price_fact(prices: DataFrame, companies: DataFrame, materialize_i
     """The numbered fact with both whole-history figures.
 
     The rows are computed and stored once, or not at all with ``materialize_input=False``, which suits
-    prices read from a stored table. The figures are aggregated from them before they are numbered, so
-    the rows themselves are shuffled once, by date.
+    prices read from a stored table. They are shuffled once, by date, and what follows from other columns
+    is added after that. The figures, one row per ticker, are stored first: Spark then knows how small
+    they are, and joins them without another shuffle.
     """
-    rows = fact_rows(prices, companies)
+    rows = _known_days(prices, companies)
     if materialize_input:
         rows = materialize(rows)
-    return build_price_fact(assign_keys(rows, "fact_id", ["date", "symbol"], materialize_input=False), rows)
+    figures = materialize(symbol_volume_stats(rows))
+    numbered = assign_keys(rows, "fact_id", ["date", "symbol"], materialize_input=False)
+    return _with_changes(numbered).join(figures, "symbol", "left").select(*FULL_FACT_COLUMNS)
 
 
 GRAINS = ("month", "quarter", "year")

@@ -157,7 +157,7 @@ def build_warehouse_tables(
     level(
         [
             ("industry_dim", lambda: hierarchy.build_industry_dim(companies, out["sector_dim"]), None),
-            ("price_event_dim", lambda: events.build_price_event_dim(prices), None),
+            ("price_event_dim", lambda: events.build_price_event_dim(prices, materialize_input=store is None), None),
             ("risk_factor_dim", lambda: events.build_risk_factor_dim(prices, companies), None),
             (
                 "stock_performance_fact",

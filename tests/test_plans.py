@@ -48,3 +48,8 @@ def test_top_companies_are_cut_before_the_shuffle(inputs):
 def test_latest_record_is_reduced_map_side(inputs):
     text = plan(inputs.prices)
     assert "partial_max" in text
+
+
+def test_event_texts_are_added_after_the_shuffle(inputs):
+    above, found, _ = plan(events.build_price_event_dim(inputs.prices_with("open", "close"))).partition(events.EVENT_TYPE)
+    assert found and "Exchange" not in above

@@ -27,7 +27,7 @@ from marketmart.sources.schemas import (
     STOCK_PRICES,
 )
 
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 class SchemaMismatchError(ValueError):
@@ -91,7 +91,7 @@ def read_region_codes(spark: SparkSession, path: str, fmt: str = "parquet") -> D
 
 def parse_iso_date(text: Column) -> Column:
     """Date written exactly ``yyyy-MM-dd``; any other layout, an impossible date or NULL gives NULL."""
-    return F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(ISO_DATE_TEXT), text.try_cast("date"))
 
 
 def valid_price_records(raw: DataFrame) -> DataFrame:

@@ -35,10 +35,10 @@ def test_percent_change_handles_zero_and_null(spark):
 
 
 def test_parse_iso_date_is_strict(spark):
-    texts = ["2021-02-03", "2021-02-30", "2021/02/03", "03-02-2021", "", "N/A", "2021-2-3", None]
+    texts = ["2021-02-03", "2021-02-30", "2021/02/03", "03-02-2021", "", "N/A", "2021-2-3", None, "2021-02-03\n", " 2021-02-03", "12021-2-03"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_iso_date(F.col("t"))).collect()]
-    assert got == [dt.date(2021, 2, 3)] + [None] * 7
+    assert got == [dt.date(2021, 2, 3)] + [None] * 10
 
 
 def test_calendar_rows(spark):

@@ -151,18 +151,21 @@ def build_price_fact(fact: DataFrame, rows: DataFrame | None = None) -> DataFram
     return fact.join(symbol_volume_stats(fact if rows is None else rows), "symbol", "left").select(*FULL_FACT_COLUMNS)
 
 
-def build_full_price_fact(prices: DataFrame, companies: DataFrame, materialize_input: bool = True) -> DataFrame:
+def build_full_price_fact(
+    prices: DataFrame, companies: DataFrame, materialize_input: bool = True, store: TableStore | None = None
+) -> DataFrame:
     """The numbered fact with both whole-history figures.
 
     The rows are computed and stored once, or not at all with ``materialize_input=False``, which suits
     prices read from a stored table. They are shuffled once, by date, and what follows from other columns
-    is added after that. The figures, one row per ticker, are stored first: Spark then knows how small
-    they are, and joins them without another shuffle.
+    is added after that. The figures, one row per ticker, are stored first, in ``store`` if there is one:
+    Spark then knows how small they are, and joins them without another shuffle.
     """
     rows = _known_days(prices, companies)
     if materialize_input:
         rows = materialize(rows)
-    figures = materialize(symbol_volume_stats(rows))
+    figures = symbol_volume_stats(rows)
+    figures = store.write(figures, "ticker_figures") if store else materialize(figures)
     numbered = assign_keys(rows, "fact_id", ["date", "symbol"], materialize_input=False)
     return _with_changes(numbered).join(figures, "symbol", "left").select(*FULL_FACT_COLUMNS)
 

@@ -161,7 +161,7 @@ def build_warehouse_tables(
             ("risk_factor_dim", lambda: events.build_risk_factor_dim(prices, companies), None),
             (
                 "stock_performance_fact",
-                lambda: facts.build_full_price_fact(prices, companies, materialize_input=store is None),
+                lambda: facts.build_full_price_fact(prices, companies, materialize_input=store is None, store=store),
                 facts.FACT_PARTITIONING,
             ),
         ]

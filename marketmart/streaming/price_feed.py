@@ -139,7 +139,9 @@ class PriceFeedPipeline:
 
     def start_queries(self, feed: DataFrame, available_now: bool = True, processing_time: str | None = None):
         """Start the upsert query and the quarantine query; return both."""
-        upsert = sources.valid_price_records(feed).writeStream.foreachBatch(self.process_batch)
+        # Named here, as each use of a batch reads every column that the stream has.
+        records = sources.valid_price_records(feed).select(*_KEY, "ingested_at", *self.values)
+        upsert = records.writeStream.foreachBatch(self._process_streamed)
         upsert = upsert.option("checkpointLocation", self._path("_checkpoints/upsert"))
         rejected = sources.price_quarantine(feed)
         quarantine = (
@@ -163,6 +165,11 @@ class PriceFeedPipeline:
     # ------------------------------------------------------------------------------------------
     # One micro-batch
 
+    def _process_streamed(self, batch: DataFrame, batch_id: int) -> None:
+        # Times stored as 64-bit numbers are faster to write and read. A stream has a session of its own.
+        batch.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        self.process_batch(batch, batch_id)
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Append the outputs of one micro-batch.
 
@@ -189,7 +196,8 @@ class PriceFeedPipeline:
             self._append_fact_ids(self._fact_rows(batch.select(*_KEY).distinct()).select(*_KEY), batch_id)
 
     def _append(self, df: DataFrame, name: str, partition_by=None) -> None:
-        writer = df.write.mode("append").format("parquet")
+        # Arrival times hardly repeat, so a dictionary of them only costs time.
+        writer = df.write.mode("append").format("parquet").option("parquet.enable.dictionary#ingested_at", False)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self._path(name))
@@ -208,11 +216,13 @@ class PriceFeedPipeline:
 
     def _touched_months(self, batch: DataFrame, batch_id: int, values: list[str]) -> DataFrame:
         """The current prices of every ticker-month that a batch touched, dealt out by ticker and month."""
-        months = batch.select(F.trunc("trade_date", "month")).distinct().collect()  # one value per calendar month
-        log = self.spark.read.parquet(self._path("current_prices")).filter(F.col("trade_month").isin([day.year * 100 + day.month for (day,) in months]))
+        log = self.spark.read.parquet(self._path("current_prices"))
+        if batch_id > 0:  # the first batch touched all there is
+            months = batch.select(_month_number(F.col("trade_date"))).distinct().collect()  # one value per calendar month
+            log = log.filter(F.col("trade_month").isin([month for (month,) in months]))
         # A batch that is run again doesn't see later ones.
         rows = log.filter(F.col("batch_id") <= batch_id)
-        if batch_id > 0:  # the first batch touched all there is
+        if batch_id > 0:
             touched = log.filter(F.col("batch_id") == batch_id).select("symbol", "trade_month").distinct()
             rows = rows.join(touched, ["symbol", "trade_month"], "left_semi")
         rows = rows.withColumn("month_start", F.trunc("trade_date", "month")).repartition(*month_plans.MONTH)
@@ -225,7 +235,8 @@ class PriceFeedPipeline:
 
     def _latest_months(self, name: str) -> DataFrame:
         log = self.spark.read.parquet(self._path(name))
-        return log.groupBy(*month_plans.MONTH).agg(F.max_by("month", "batch_id").alias("month")).select(*month_plans.MONTH, "month.*")
+        latest = [F.max_by(f"month.{c}", "batch_id").alias(c) for c in log.schema["month"].dataType.names]
+        return log.groupBy(*month_plans.MONTH).agg(*latest)
 
     def _append_fact_ids(self, days: DataFrame, batch_id: int) -> None:
         start = batch_id * _BATCH_ID_SPAN + 1

@@ -117,6 +117,19 @@ def test_job_stores_only_the_price_columns_that_it_uses(spark, small_dir):
     assert not {"high", "low", "volume"} & set(spark.read.parquet(f"{pipeline.root}/current_prices").columns)
 
 
+def test_stream_reads_only_the_columns_that_it_keeps(spark, small_dir, monkeypatch):
+    seen = []
+    process = PriceFeedPipeline.process_batch
+
+    def watch(self, batch, batch_id):
+        seen.append(batch.columns)
+        process(self, batch, batch_id)
+
+    monkeypatch.setattr(PriceFeedPipeline, "process_batch", watch)
+    jobs.run_pipeline(spark, small_dir, "narrow_stream_test", ["month_partials"])
+    assert seen == [["symbol", "trade_date", "ingested_at", "open", "volume"]]
+
+
 def _feed_row(symbol, day, price, volume, arrived):
     moment = dt.datetime(2024, 1, arrived)
     return (symbol, day, price, price, price, price, price, volume, moment, "made-up-file")
